@@ -30,6 +30,10 @@ from tableveil.operators.numbering import Numbered, number_rows, order_columns
 from tableveil.operators.pseudonymize import Dictionary, build_dictionary, lookup
 from tableveil.plans.policy import Policy
 
+# Suffix of released values in ``Release.paired``, which holds each row's
+# original and released values side by side for audits.
+RELEASED = "__released"
+
 MAPPING_SCHEMA = T.StructType(
     [
         T.StructField("row_id", T.LongType()),
@@ -71,6 +75,7 @@ class Release:
     dictionaries: dict[str, Dictionary]
     rows: int
     _wide: DataFrame | None = None
+    paired: DataFrame | None = None
 
     def persist(self) -> "Release":
         """Keep the joined rows while both outputs are written (recomputation is deterministic)."""
@@ -157,8 +162,12 @@ def apply_rules(
             ]
         )
         mapping = wide.select(F.col(id_col).alias("row_id"), F.inline(entries))
-    n = rows if rows is not None else None
-    return Release(output=output, mapping=mapping, dictionaries=dictionaries, rows=n or 0, _wide=wide)
+    paired = wide.select(
+        F.col(id_col),
+        *[F.col(f"`{c}`") for c in input_cols],
+        *[released(c).alias(c + RELEASED) for c in input_cols],
+    )
+    return Release(output=output, mapping=mapping, dictionaries=dictionaries, rows=rows or 0, _wide=wide, paired=paired)
 
 
 def release_table(
