@@ -24,10 +24,11 @@ from tableveil.operators.linked import keyed_offset, shared_dictionary
 from tableveil.operators.pseudonymize import lookup
 from tableveil.plans import audits, privacy, profiling
 from tableveil.plans.job import load_policy, run_all_policies, run_policy, validation_report
-from tableveil.plans.policy import Policy, plan_rows, validate_policy
+from tableveil.plans.policy import POLICY_TABLE_SCHEMA, Policy, plan_rows, validate_policy
 from tableveil.plans.release import Rules, apply_rules, number_input, release_table
 from tableveil.session import fresh_folder
 from tableveil.sinks import write_csv, write_table
+from tableveil.sources import csv_intake
 from tableveil.sources.tables import TableCatalog
 
 POLICIES = "clinical.deid_policies"
@@ -528,3 +529,51 @@ def generalize_until_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_observations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = read_clinical(spark, tables_dir, "observations")
     return profiling.late_arrivals(obs, audits.utc_date(F.col("observed_at")), "code", "observed_at", "received_at", 24.0)
+
+
+# ---------------------------------------------------------------------------
+# Raw CSV exports
+# ---------------------------------------------------------------------------
+
+
+def csv_load_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of every good export line; bad lines written to a quarantine table."""
+    catalog = clinical_catalog(spark, tables_dir, "csv-load")
+    good, bad = csv_intake.load_exports(read_clinical(spark, tables_dir, "intake_lines"))
+    write_table(bad, "intake.quarantine", catalog)
+    write_table(good, "intake.encounters", catalog)
+    return catalog.read("intake.encounters")
+
+
+def csv_load_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: accepted whole or refused whole; rows of accepted files written."""
+    catalog = clinical_catalog(spark, tables_dir, "csv-strict")
+    lines = read_clinical(spark, tables_dir, "intake_lines")
+    write_table(csv_intake.strict_rows(lines), "intake.encounters_strict", catalog)
+    return csv_intake.strict_file_status(lines)
+
+
+# The policy the intake job applies to loaded exports.
+INTAKE_POLICY = {
+    "table_name_input": "intake.encounters",
+    "table_name_output": "release.intake_encounters_deid",
+    "table_name_output_mapping": "vault.intake_encounters_deid_mapping",
+    "columns_masked_but_relative": ["patient_id", "encounter_id"],
+    "columns_dates_moved_in_tandem": ["admission_date", "discharge_date"],
+    "scale_date_movement": [-30, 30],
+    "columns_removed": ["race"],
+    "columns_bucketed": ["age", "5", "cost_encounter", "1000"],
+}
+
+
+def csv_intake_deidentify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load exports, store the intake policy as a one-row table, and release the loaded rows."""
+    catalog = clinical_catalog(spark, tables_dir, "csv-intake")
+    good, bad = csv_intake.load_exports(read_clinical(spark, tables_dir, "intake_lines"))
+    write_table(bad, "intake.quarantine", catalog)
+    write_table(good.drop("source_file", "source_line"), "intake.encounters", catalog)
+    stored = spark.createDataFrame([INTAKE_POLICY], POLICY_TABLE_SCHEMA)
+    write_table(stored, "intake.deid_policy", catalog)
+    policy = load_policy(catalog, "intake.deid_policy")
+    run_policy(catalog, policy, seed=DEMO_SEED, order_by="all")
+    return catalog.read(policy.output_name)

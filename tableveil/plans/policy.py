@@ -41,6 +41,8 @@ POLICY_FIELDS: dict[str, T.DataType] = {
     "columns_bucketed": T.ArrayType(T.StringType()),
 }
 
+POLICY_TABLE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in POLICY_FIELDS.items()])
+
 # Refusal reasons, in the order they are checked.
 REASONS = (
     "no_input",
