@@ -29,6 +29,7 @@ from tableveil.plans.release import Rules, apply_rules, number_input, release_ta
 from tableveil.session import fresh_folder
 from tableveil.sinks import write_csv, write_table
 from tableveil.sources import csv_intake
+from tableveil.streaming import intake, observations, runner
 from tableveil.sources.tables import TableCatalog
 
 POLICIES = "clinical.deid_policies"
@@ -577,3 +578,41 @@ def csv_intake_deidentify(spark: SparkSession, tables_dir: str) -> DataFrame:
     policy = load_policy(catalog, "intake.deid_policy")
     run_policy(catalog, policy, seed=DEMO_SEED, order_by="all")
     return catalog.read(policy.output_name)
+
+
+# ---------------------------------------------------------------------------
+# Streams
+# ---------------------------------------------------------------------------
+
+
+def stream_dedupe_resent_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vitals feed streamed with resent copies dropped; the appended output read back."""
+    runner.prefer_rocksdb(spark)
+    schema = read_clinical(spark, tables_dir, "observations").schema
+    feed = observations.read_feed(spark, tables_dir, "observations.parquet", schema)
+    root = fresh_folder(spark, "stream-dedupe")
+    runner.run_to_folder(observations.drop_resent(feed), f"{root}/out", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/out")
+
+
+def stream_deidentify_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vitals feed de-identified as it arrives, with dictionaries fixed before the start."""
+    patients = shared_dictionary([read_clinical(spark, tables_dir, "patients")], "patient_id")
+    encounters = shared_dictionary([read_clinical(spark, tables_dir, "encounters")], "encounter_id")
+    schema = read_clinical(spark, tables_dir, "observations").schema
+    feed = observations.read_feed(spark, tables_dir, "observations.parquet", schema)
+    released = observations.deidentify_observations(feed, patients, encounters, seed=DEMO_SEED)
+    root = fresh_folder(spark, "stream-deid")
+    runner.run_to_folder(released, f"{root}/out", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/out")
+
+
+def stream_intake_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines streamed into typed intake rows and a quarantine; the quarantine read back."""
+    schema = read_clinical(spark, tables_dir, "intake_lines").schema
+    lines = observations.read_feed(spark, tables_dir, "intake_lines.parquet", schema)
+    good, bad = intake.split_stream(lines)
+    root = fresh_folder(spark, "stream-intake")
+    runner.run_to_folder(good, f"{root}/intake", f"{root}/_checkpoint_intake")
+    runner.run_to_folder(bad, f"{root}/quarantine", f"{root}/_checkpoint_quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
