@@ -22,7 +22,7 @@ from tableveil.functions.rules import shift_value
 from tableveil.operators.current_state import current_rows
 from tableveil.operators.linked import keyed_offset, shared_dictionary
 from tableveil.operators.pseudonymize import lookup
-from tableveil.plans import audits, privacy, profiling
+from tableveil.plans import audits, privacy, profiling, upsert
 from tableveil.plans.job import load_policy, run_all_policies, run_policy, validation_report
 from tableveil.plans.policy import POLICY_TABLE_SCHEMA, Policy, plan_rows, validate_policy
 from tableveil.plans.release import Rules, apply_rules, number_input, release_table
@@ -616,3 +616,77 @@ def stream_intake_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     runner.run_to_folder(good, f"{root}/intake", f"{root}/_checkpoint_intake")
     runner.run_to_folder(bad, f"{root}/quarantine", f"{root}/_checkpoint_quarantine")
     return spark.read.parquet(f"{root}/quarantine")
+
+
+# ---------------------------------------------------------------------------
+# Incremental releases and releases of several tables
+# ---------------------------------------------------------------------------
+
+
+def upsert_deidentified_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters released in two batches (before and from 2023-01-01), the second merged in place."""
+    catalog = clinical_catalog(spark, tables_dir, "upsert")
+    enc = read_clinical(spark, tables_dir, "encounters")
+    keep = ["facility", "admission_date", "discharge_date", "last_updated_date", "drg", "age", "cost_encounter"]
+    names = {"encounter_id": "encounter_key", "patient_id": "patient_key"}
+    args = dict(
+        release_name="release.encounters_upsert",
+        mapping_name="vault.encounters_upsert_mapping",
+        key="encounter_id",
+        version="last_updated_date",
+        masked=["encounter_id", "patient_id"],
+        keep=keep,
+        names=names,
+    )
+    cutoff = F.lit("2023-01-01").cast("date")
+    upsert.merge_batch(catalog, enc.where(F.col("last_updated_date") < cutoff), **args)
+    upsert.merge_batch(catalog, enc.where(F.col("last_updated_date") >= cutoff), **args)
+    return catalog.read("release.encounters_upsert")
+
+
+def deidentify_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients, encounters, charge lines and observations released together.
+
+    Patient and visit pseudonyms come from dictionaries shared by all tables,
+    and every row of one patient moves by that patient's offset (rows with no
+    known patient by their visit's).  Returns one status row per table.
+    """
+    catalog = clinical_catalog(spark, tables_dir, "all-tables")
+    frames = {t: read_clinical(spark, tables_dir, t) for t in ("patients", "encounters", "charge_lines", "observations")}
+    patient_ids = shared_dictionary([frames["patients"], frames["encounters"], frames["observations"]], "patient_id", keep_null=True)
+    visit_ids = shared_dictionary([frames["encounters"], frames["charge_lines"], frames["observations"]], "encounter_id", keep_null=True)
+    visit_patient = frames["encounters"].groupBy("encounter_id").agg(F.max("patient_id").alias("__tv_patient"))
+    plans = {
+        "patients": Rules(masked=["patient_id", "mrn"], shifted=["birth_date", "created_at"],
+                          removed=["given_name", "family_name", "phone", "email", "national_id"]),
+        "encounters": Rules(masked=["encounter_id", "patient_id"],
+                            shifted=["admission_date", "discharge_date", "last_updated_date", "registered_at"],
+                            removed=["race", "discharge_note"],
+                            buckets=[("age", 5), ("cost_encounter", 1000), ("total_charges", 500)]),
+        "charge_lines": Rules(masked=["encounter_id"], shifted=["service_at", "posted_on"], removed=["payer"],
+                              buckets=[("amount", 100), ("unit_price", 25)]),
+        "observations": Rules(masked=["encounter_id", "patient_id"], shifted=["observed_at", "received_at"],
+                              buckets=[("value", 5)]),
+    }
+    status = []
+    for t, rules in plans.items():
+        rules.bounds = (-30, 30)
+        n = number_input(frames[t], "all")
+        df = n.df
+        if t == "charge_lines":
+            df = df.join(visit_patient, "encounter_id", "left").select(*n.df.columns, "__tv_patient")
+        else:
+            df = df.withColumn("__tv_patient", F.col("patient_id"))
+        visit = F.col("encounter_id") if "encounter_id" in frames[t].columns else F.lit(None).cast("string")
+        key = F.coalesce(
+            F.concat(F.lit("patient:"), F.col("__tv_patient").cast("string")),
+            F.concat(F.lit("encounter:"), visit),
+            F.col("row_id").cast("string"),
+        )
+        shared = {"patient_id": patient_ids, "encounter_id": visit_ids}
+        rel = apply_rules(df, rules, seed=DEMO_SEED, rows=n.count, offset_key=key,
+                          dictionaries={c: d for c, d in shared.items() if c in rules.masked})
+        write_table(rel.mapping, f"vault.{t}_all_mapping", catalog)
+        write_table(rel.output.drop("__tv_patient"), f"release.{t}_all", catalog)
+        status.append((t, f"release.{t}_all", n.count, n.count * len(rules.masked)))
+    return spark.createDataFrame(status, "table_name string, output_table string, output_rows bigint, mapping_rows bigint")

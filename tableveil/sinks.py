@@ -28,3 +28,13 @@ def write_csv(df: DataFrame, path: str) -> str:
     """Write a headed CSV folder, replacing it; NULLs become empty fields."""
     df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
     return path
+
+
+def append_table(df: DataFrame, name: str, catalog: TableCatalog) -> str:
+    """Add ``df``'s rows to the named table (created when absent); used only for dictionary growth."""
+    path = catalog.write_path(name)
+    if path is None:
+        df.write.mode("append").format("parquet").saveAsTable(name)
+        return name
+    df.write.mode("append").parquet(path)
+    return path
