@@ -540,18 +540,21 @@ def late_observations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_load_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of every good export line; bad lines written to a quarantine table."""
     catalog = clinical_catalog(spark, tables_dir, "csv-load")
-    good, bad = csv_intake.load_exports(read_clinical(spark, tables_dir, "intake_lines"))
-    write_table(bad, "intake.quarantine", catalog)
-    write_table(good, "intake.encounters", catalog)
+    judged = csv_intake.judge_once(read_clinical(spark, tables_dir, "intake_lines"))
+    write_table(csv_intake.bad_lines(judged), "intake.quarantine", catalog)
+    write_table(csv_intake.good_rows(judged), "intake.encounters", catalog)
+    judged.unpersist()
     return catalog.read("intake.encounters")
 
 
 def csv_load_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: accepted whole or refused whole; rows of accepted files written."""
     catalog = clinical_catalog(spark, tables_dir, "csv-strict")
-    lines = read_clinical(spark, tables_dir, "intake_lines")
-    write_table(csv_intake.strict_rows(lines), "intake.encounters_strict", catalog)
-    return csv_intake.strict_file_status(lines)
+    judged = csv_intake.judge_once(read_clinical(spark, tables_dir, "intake_lines"))
+    write_table(csv_intake.strict_rows(judged), "intake.encounters_strict", catalog)
+    write_table(csv_intake.strict_file_status(judged), "intake.file_status", catalog)
+    judged.unpersist()
+    return catalog.read("intake.file_status")
 
 
 # The policy the intake job applies to loaded exports.
@@ -570,9 +573,10 @@ INTAKE_POLICY = {
 def csv_intake_deidentify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load exports, store the intake policy as a one-row table, and release the loaded rows."""
     catalog = clinical_catalog(spark, tables_dir, "csv-intake")
-    good, bad = csv_intake.load_exports(read_clinical(spark, tables_dir, "intake_lines"))
-    write_table(bad, "intake.quarantine", catalog)
-    write_table(good.drop("source_file", "source_line"), "intake.encounters", catalog)
+    judged = csv_intake.judge_once(read_clinical(spark, tables_dir, "intake_lines"))
+    write_table(csv_intake.bad_lines(judged), "intake.quarantine", catalog)
+    write_table(csv_intake.good_rows(judged).drop("source_file", "source_line"), "intake.encounters", catalog)
+    judged.unpersist()
     stored = spark.createDataFrame([INTAKE_POLICY], POLICY_TABLE_SCHEMA)
     write_table(stored, "intake.deid_policy", catalog)
     policy = load_policy(catalog, "intake.deid_policy")

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,21 +127,38 @@ def judge_lines(lines: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -> DataF
     return judged.select("file_name", "line_no", "line", "kind", *typed)
 
 
-def load_exports(lines: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -> tuple[DataFrame, DataFrame]:
-    """(good rows typed with source_file and source_line, quarantine of bad lines)."""
-    judged = judge_lines(lines, schema)
-    good = judged.where(F.col("kind") == "good").select(
+def judge_once(lines: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
+    """Judged lines kept (memory, then disk) while several outputs are taken from them.
+
+    Without the persisted boundary a filter on ``kind`` is pushed below the
+    projections and the split is evaluated once per field; with it every line
+    is split and judged once.  Call ``unpersist()`` when the outputs are written.
+    """
+    return judge_lines(lines, schema).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def good_rows(judged: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
+    """Typed rows of good lines, with source_file and source_line."""
+    return judged.where(F.col("kind") == "good").select(
         F.col("file_name").alias("source_file"),
         F.col("line_no").alias("source_line"),
         *[F.col(f.name) for f in schema.fields],
     )
-    bad = judged.where(F.col("kind") == "bad").select("file_name", "line_no", "line")
-    return good, bad
 
 
-def strict_file_status(lines: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
+def bad_lines(judged: DataFrame) -> DataFrame:
+    """Quarantine: file, line number and raw text of every bad data line."""
+    return judged.where(F.col("kind") == "bad").select("file_name", "line_no", "line")
+
+
+def load_exports(lines: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """(good rows typed with source_file and source_line, quarantine of bad lines)."""
+    judged = judge_once(lines, schema)
+    return good_rows(judged, schema), bad_lines(judged)
+
+
+def strict_file_status(judged: DataFrame) -> DataFrame:
     """Per file, strict mode: accepted only when no data line is bad, with its row count and first bad line."""
-    judged = judge_lines(lines, schema)
     per_file = judged.groupBy("file_name").agg(
         F.sum(F.when(F.col("kind") == "good", 1).otherwise(0)).cast("long").alias("good"),
         F.min(F.when(F.col("kind") == "bad", F.col("line_no"))).alias("first_bad_line"),
@@ -154,8 +172,7 @@ def strict_file_status(lines: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -
     )
 
 
-def strict_rows(lines: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
+def strict_rows(judged: DataFrame, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
     """Good rows of files that have no bad line (a refused file contributes nothing)."""
-    good, bad = load_exports(lines, schema)
-    refused = bad.select(F.col("file_name").alias("source_file")).distinct()
-    return good.join(refused, "source_file", "left_anti")
+    refused = bad_lines(judged).select(F.col("file_name").alias("source_file")).distinct()
+    return good_rows(judged, schema).join(refused, "source_file", "left_anti")
