@@ -22,9 +22,9 @@ from tableveil.functions.rules import shift_value
 from tableveil.operators.current_state import current_rows
 from tableveil.operators.linked import keyed_offset, shared_dictionary
 from tableveil.operators.pseudonymize import lookup
-from tableveil.plans import audits, privacy, profiling, upsert
+from tableveil.plans import audits, privacy, profiling, suggest, upsert
 from tableveil.plans.job import load_policy, run_all_policies, run_policy, validation_report
-from tableveil.plans.policy import POLICY_TABLE_SCHEMA, Policy, plan_rows, validate_policy
+from tableveil.plans.policy import POLICY_TABLE_SCHEMA, Policy, check_policy, plan_rows, validate_policy
 from tableveil.plans.release import Rules, apply_rules, number_input, release_table
 from tableveil.session import fresh_folder
 from tableveil.sinks import write_csv, write_table
@@ -694,3 +694,16 @@ def deidentify_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(rel.output.drop("__tv_patient"), f"release.{t}_all", catalog)
         status.append((t, f"release.{t}_all", n.count, n.count * len(rules.masked)))
     return spark.createDataFrame(status, "table_name string, output_table string, output_rows bigint, mapping_rows bigint")
+
+
+def suggest_policy_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule suggestions for every column of the clinical tables, learned from accepted stored policies."""
+    catalog = TableCatalog(spark, {"clinical": tables_dir})
+    names = ["encounters", "patients", "charge_lines", "observations", "facilities"]
+    tables = {f"clinical.{n}": catalog.read(f"clinical.{n}") for n in names}
+    accepted = []
+    for row in catalog.read(POLICIES).orderBy("policy_id").collect():
+        policy = Policy.from_row(row)
+        if check_policy(policy, catalog.schema_of) is None:
+            accepted.append(policy)
+    return suggest.suggest_rules(spark, tables, accepted)
