@@ -51,12 +51,15 @@ def number_rows(
     order_by: list[Column] | None,
     id_col: str = "row_id",
     num_partitions: int | None = None,
+    keep: list[str] | None = None,
 ) -> Numbered:
     """Add ``id_col`` = 1..N, in ``order_by`` order when given, and pin the result.
 
     With ``order_by`` the ids are repeatable across runs as long as rows that
     tie on every key are identical.  Without it no shuffle or sort happens and
-    which row gets which id is arbitrary but fixed once pinned.
+    which row gets which id is arbitrary but fixed once pinned.  ``keep``
+    limits the pinned copy to the columns needed later (sort keys that are not
+    kept still order the rows).
     """
     if order_by:
         if num_partitions:
@@ -66,7 +69,8 @@ def number_rows(
         staged = staged.sortWithinPartitions(*order_by)
     else:
         staged = df
-    staged = staged.withColumn(_MID, F.monotonically_increasing_id())
+    kept = df.columns if keep is None else [c for c in df.columns if c in set(keep)]
+    staged = staged.select(*[F.col(f"`{c}`") for c in kept], F.monotonically_increasing_id().alias(_MID))
     pinned = pin(staged)
 
     part = F.shiftright(F.col(_MID), 33)
@@ -84,7 +88,7 @@ def number_rows(
             running += counts.get(p, 0)
         start_of = F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), part.cast("int") + 1)
         numbered = pinned.withColumn(id_col, start_of + F.col(_MID).bitwiseAND(F.lit(_LOW_BITS)) + 1)
-    ordered_cols = [id_col] + [c for c in df.columns if c != id_col]
+    ordered_cols = [id_col] + [c for c in kept if c != id_col]
     return Numbered(numbered.select(*[F.col(f"`{c}`") for c in ordered_cols]), total)
 
 

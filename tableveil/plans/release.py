@@ -88,7 +88,12 @@ class Release:
             self._wide.unpersist()
 
 
-def number_input(df: DataFrame, order_by: str | list[str] | None = "all", id_col: str = "row_id") -> Numbered:
+def number_input(
+    df: DataFrame,
+    order_by: str | list[str] | None = "all",
+    id_col: str = "row_id",
+    keep: list[str] | None = None,
+) -> Numbered:
     """Number the input rows, ordered by all columns (default), some, or none."""
     if order_by == "all":
         keys = order_columns(df)
@@ -96,7 +101,7 @@ def number_input(df: DataFrame, order_by: str | list[str] | None = "all", id_col
         keys = None
     else:
         keys = order_columns(df, [order_by] if isinstance(order_by, str) else list(order_by))
-    return number_rows(df, keys, id_col)
+    return number_rows(df, keys, id_col, keep=keep)
 
 
 def apply_rules(
@@ -107,18 +112,23 @@ def apply_rules(
     rows: int | None = None,
     offset_key: Column | None = None,
     id_col: str = "row_id",
+    input_schema: T.StructType | None = None,
 ) -> Release:
     """Apply ``rules`` to a numbered table (``id_col`` first, then the input columns).
 
     ``offset_key`` chooses what one shift offset belongs to (default: the row
     id); the draw is keyed on ``"<seed>:<key>"``.  Without a seed a fresh
     secret is drawn, so a release cannot be undone from the published row ids.
+    ``input_schema`` gives the input's columns when removed columns were left
+    out of the numbered copy; they are released as typed NULLs all the same.
     """
     if seed is None:
         seed = secrets.token_hex(16)
     dictionaries = dict(dictionaries or {})
-    input_cols = [c for c in numbered.columns if c != id_col]
-    types = {f.name: f.dataType for f in numbered.schema.fields}
+    schema = input_schema or T.StructType([f for f in numbered.schema.fields if f.name != id_col])
+    input_cols = [f.name for f in schema.fields if f.name != id_col]
+    types = {f.name: f.dataType for f in schema.fields}
+    present = set(numbered.columns)
     for c in rules.masked:
         if c not in dictionaries:
             dictionaries[c] = build_dictionary(numbered, c)
@@ -164,8 +174,8 @@ def apply_rules(
         mapping = wide.select(F.col(id_col).alias("row_id"), F.inline(entries))
     paired = wide.select(
         F.col(id_col),
-        *[F.col(f"`{c}`") for c in input_cols],
-        *[released(c).alias(c + RELEASED) for c in input_cols],
+        *[F.col(f"`{c}`") for c in input_cols if c in present],
+        *[released(c).alias(c + RELEASED) for c in input_cols if c in present],
     )
     return Release(output=output, mapping=mapping, dictionaries=dictionaries, rows=rows or 0, _wide=wide, paired=paired)
 
@@ -178,5 +188,7 @@ def release_table(
 ) -> Release:
     """Number ``df`` and apply the policy's rules; nothing is written."""
     rules = policy if isinstance(policy, Rules) else Rules.of(policy)
-    numbered = number_input(df, order_by)
-    return apply_rules(numbered.df, rules, seed=seed, rows=numbered.count)
+    removed = set(rules.removed)
+    keep = [c for c in df.columns if c not in removed]
+    numbered = number_input(df, order_by, keep=keep)
+    return apply_rules(numbered.df, rules, seed=seed, rows=numbered.count, input_schema=df.schema)
