@@ -26,7 +26,7 @@ from tableveil.plans import audits, privacy, profiling, suggest, upsert
 from tableveil.plans.job import load_policy, run_all_policies, run_policy, validation_report
 from tableveil.plans.policy import POLICY_TABLE_SCHEMA, Policy, check_policy, plan_rows, validate_policy
 from tableveil.plans.release import Rules, apply_rules, number_input, release_table
-from tableveil.session import fresh_folder
+from tableveil.session import drop_pins, fresh_folder, pin_mark, pins_since
 from tableveil.sinks import write_csv, write_table
 from tableveil.sources import csv_intake
 from tableveil.streaming import intake, observations, runner
@@ -41,11 +41,13 @@ def clinical_catalog(spark: SparkSession, tables_dir: str, label: str) -> TableC
     return TableCatalog(spark, {"clinical": tables_dir}, write_root=fresh_folder(spark, label))
 
 
-def run_stored_policy(spark: SparkSession, tables_dir: str, policy_id: int, label: str, sort_output=False):
+def run_stored_policy(
+    spark: SparkSession, tables_dir: str, policy_id: int, label: str, sort_output=False, keep_pins=False
+):
     """Run one stored policy with the demo seed and rows ordered by all columns."""
     catalog = clinical_catalog(spark, tables_dir, label)
     policy = load_policy(catalog, POLICIES, policy_id)
-    result = run_policy(catalog, policy, seed=DEMO_SEED, order_by="all", sort_output=sort_output)
+    result = run_policy(catalog, policy, seed=DEMO_SEED, order_by="all", sort_output=sort_output, keep_pins=keep_pins)
     return catalog, policy, result
 
 
@@ -249,8 +251,10 @@ def policy_job_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = clinical_catalog(spark, tables_dir, "rerun")
     policy = load_policy(catalog, POLICIES, 101)
     validate_policy(policy, catalog.schema_of)
+    mark = pin_mark()
     first = release_table(catalog.read(policy.table_name_input), policy, seed=DEMO_SEED, order_by="all")
     write_table(first.mapping, policy.mapping_name, catalog)  # the run stops here
+    drop_pins(spark, pins_since(mark))
     run_policy(catalog, policy, seed=DEMO_SEED, order_by="all")
     run_policy(catalog, policy, seed=DEMO_SEED, order_by="all")
     return catalog.read(policy.output_name)
@@ -297,7 +301,7 @@ def write_output_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _release_101(spark, tables_dir, label):
     """Run policy 101 (writing release and mapping) and keep the in-memory release."""
-    catalog, policy, result = run_stored_policy(spark, tables_dir, 101, label)
+    catalog, policy, result = run_stored_policy(spark, tables_dir, 101, label, keep_pins=True)
     return catalog, policy, result.release
 
 

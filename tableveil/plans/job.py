@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tableveil.plans.policy import Policy, PolicyError, check_policy, validate_policy
 from tableveil.plans.release import Release, release_table
+from tableveil.session import drop_pins, pin_mark, pins_since
 from tableveil.sinks import write_table
 from tableveil.sources.tables import TableCatalog
 
@@ -42,27 +43,35 @@ def run_policy(
     seed: str | None = None,
     order_by: str | list[str] | None = "all",
     sort_output: bool = False,
+    keep_pins: bool = False,
 ) -> JobResult:
     """De-identify the policy's input and write release and mapping.
 
-    Raises ``PolicyError`` before reading any data row when the policy is refused.
+    Raises ``PolicyError`` before reading any data row when the policy is
+    refused.  Each write recomputes its rows from the pinned row ids and
+    dictionaries (deterministic, and the mapping reads only the masked
+    columns), so nothing is held in executor memory between the two writes.
+    The pinned copies, which hold raw values, are deleted after both writes
+    unless ``keep_pins`` is set (for audits that read ``release.paired``).
     """
     validate_policy(policy, catalog.schema_of)
     df = catalog.read(policy.table_name_input)
-    rel = release_table(df, policy, seed=seed, order_by=order_by).persist()
-    try:
-        mapping_rows = None
-        if rel.mapping is not None:
-            write_table(rel.mapping, policy.mapping_name, catalog)
-            mapping_rows = rel.rows * len(rel.dictionaries)
-        write_table(rel.output, policy.output_name, catalog, sort_by="row_id" if sort_output else None)
-    finally:
-        rel.unpersist()
+    mark = pin_mark()
+    rel = release_table(df, policy, seed=seed, order_by=order_by)
+    mapping_rows = None
+    if rel.mapping is not None:
+        write_table(rel.mapping, policy.mapping_name, catalog)
+        mapping_rows = rel.rows * len(rel.dictionaries)
+    write_table(rel.output, policy.output_name, catalog, sort_by="row_id" if sort_output else None)
+    rows = rel.rows
+    if not keep_pins:
+        drop_pins(catalog.spark, pins_since(mark))
+        rel = None
     return JobResult(
         policy_id=policy.policy_id,
         status="written",
         output_table=policy.output_name,
-        output_rows=rel.rows,
+        output_rows=rows,
         mapping_rows=mapping_rows,
         release=rel,
     )

@@ -19,7 +19,6 @@ from __future__ import annotations
 import secrets
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,15 +76,6 @@ class Release:
     _wide: DataFrame | None = None
     paired: DataFrame | None = None
 
-    def persist(self) -> "Release":
-        """Keep the joined rows while both outputs are written (recomputation is deterministic)."""
-        if self._wide is not None:
-            self._wide.persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def unpersist(self) -> None:
-        if self._wide is not None:
-            self._wide.unpersist()
 
 
 def number_input(

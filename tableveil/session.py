@@ -45,9 +45,38 @@ def pin(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     except AnalysisException:
         return df.checkpoint(eager=True)
+    _PINNED.append(path)
     return spark.read.parquet(path)
 
 
+# Folders written by ``pin`` in this process, oldest first.
+_PINNED: list[str] = []
+
+
+def pins_since(mark: int) -> list[str]:
+    """Folders pinned after ``mark`` (a value of ``pin_mark()``)."""
+    return list(_PINNED[mark:])
+
+
+def pin_mark() -> int:
+    return len(_PINNED)
+
+
+def drop_pins(spark: SparkSession, paths: list[str]) -> None:
+    """Delete pinned copies this process wrote (they hold raw input values).
+
+    Only folders created by ``pin`` are accepted; nothing else is removed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        if path not in _PINNED:
+            raise ValueError(f"not a pinned folder of this process: {path}")
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+        _PINNED.remove(path)
+
+
 def workspace(spark: SparkSession) -> str:
     """Folder under which catalog-less jobs write their tables.
 
