@@ -29,10 +29,11 @@ _LOW_BITS = (1 << 33) - 1
 
 @dataclass(frozen=True)
 class Numbered:
-    """A pinned DataFrame with an id column, and how many rows it holds."""
+    """A pinned DataFrame with an id column, how many rows it holds, and totals of ``sums``."""
 
     df: DataFrame
     count: int
+    sums: dict | None = None
 
 
 def order_columns(df: DataFrame, columns: list[str] | None = None) -> list[Column]:
@@ -52,6 +53,7 @@ def number_rows(
     id_col: str = "row_id",
     num_partitions: int | None = None,
     keep: list[str] | None = None,
+    sums: dict[str, Column] | None = None,
 ) -> Numbered:
     """Add ``id_col`` = 1..N, in ``order_by`` order when given, and pin the result.
 
@@ -59,7 +61,8 @@ def number_rows(
     tie on every key are identical.  Without it no shuffle or sort happens and
     which row gets which id is arbitrary but fixed once pinned.  ``keep``
     limits the pinned copy to the columns needed later (sort keys that are not
-    kept still order the rows).
+    kept still order the rows).  ``sums`` are numeric expressions over the
+    pinned rows totalled in the same pass that counts the partitions.
     """
     if order_by:
         if num_partitions:
@@ -74,9 +77,11 @@ def number_rows(
     pinned = pin(staged)
 
     part = F.shiftright(F.col(_MID), 33)
-    counts = {
-        r["p"]: r["n"]
-        for r in pinned.groupBy(part.cast("int").alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
+    extra = [F.sum(e).alias(f"__tv_sum_{i}") for i, e in enumerate((sums or {}).values())]
+    per_part = pinned.groupBy(part.cast("int").alias("p")).agg(F.count(F.lit(1)).alias("n"), *extra).collect()
+    counts = {r["p"]: r["n"] for r in per_part}
+    totals = {
+        name: sum(int(r[f"__tv_sum_{i}"] or 0) for r in per_part) for i, name in enumerate((sums or {}).keys())
     }
     total = int(sum(counts.values()))
     if not counts:
@@ -89,7 +94,7 @@ def number_rows(
         start_of = F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), part.cast("int") + 1)
         numbered = pinned.withColumn(id_col, start_of + F.col(_MID).bitwiseAND(F.lit(_LOW_BITS)) + 1)
     ordered_cols = [id_col] + [c for c in kept if c != id_col]
-    return Numbered(numbered.select(*[F.col(f"`{c}`") for c in ordered_cols]), total)
+    return Numbered(numbered.select(*[F.col(f"`{c}`") for c in ordered_cols]), total, totals)
 
 
 def with_row_id(

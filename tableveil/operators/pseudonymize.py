@@ -62,23 +62,26 @@ def build_dictionary(df: DataFrame, column: str, values: DataFrame | None = None
     src = (values if values is not None else df).select(F.col(f"`{column}`").alias(VALUE))
     dt = src.schema[VALUE].dataType
     grouped = src.groupBy(VALUE).agg(F.count(F.lit(1)).alias(COUNT))
-    numbered = number_rows(grouped, [F.col(VALUE).asc_nulls_first()], id_col=ID)
-    stats = numbered.df.agg(
-        F.coalesce(F.sum(COUNT), F.lit(0)).alias("rows"),
-        F.max(F.when(F.col(VALUE).isNull(), F.lit(1)).otherwise(F.lit(0))).alias("has_null"),
-        (F.coalesce(F.sum(F.octet_length(F.col(VALUE))), F.lit(0)) if _value_width(dt) is None else F.lit(0)).alias(
-            "bytes"
-        ),
-    ).first()
     width = _value_width(dt)
-    value_bytes = int(stats["bytes"]) + numbered.count * (width or 16)
+    value_len = F.coalesce(F.octet_length(F.col(VALUE)), F.lit(0)) if width is None else F.lit(0)
+    numbered = number_rows(
+        grouped,
+        [F.col(VALUE).asc_nulls_first()],
+        id_col=ID,
+        sums={
+            "rows": F.col(COUNT),
+            "nulls": F.when(F.col(VALUE).isNull(), 1).otherwise(0),
+            "bytes": value_len.cast("long"),
+        },
+    )
+    stats = numbered.sums
     return Dictionary(
         column=column,
         values=numbered.df.select(VALUE, ID, COUNT),
         size=numbered.count,
-        rows=int(stats["rows"]),
-        value_bytes=value_bytes,
-        has_null=bool(stats["has_null"]),
+        rows=stats["rows"],
+        value_bytes=stats["bytes"] + numbered.count * (width or 16),
+        has_null=stats["nulls"] > 0,
     )
 
 

@@ -18,19 +18,40 @@ def class_sizes(df: DataFrame, quasi_identifiers: dict[str, Column]) -> DataFram
     )
 
 
-def small_class_rows(df: DataFrame, quasi_identifiers: dict[str, Column], k: int, id_col: str = "row_id") -> DataFrame:
+def small_class_rows(
+    df: DataFrame,
+    quasi_identifiers: dict[str, Column],
+    k: int,
+    id_col: str = "row_id",
+    hot_share_buckets: int | None = None,
+) -> DataFrame:
     """Rows whose class holds fewer than ``k`` rows, with that size.
 
-    Classes are counted first (pre-aggregated), only the small ones are kept,
-    and rows are matched to them by a null-safe join; classes of ``k`` or more
-    rows, however large, never meet the join's build side.
+    Classes are counted first (pre-aggregated).  Rows of the largest classes
+    are removed before any shuffle: classes holding at least ``rows / (2 *
+    buckets)`` rows (so at most ``2 * buckets`` of them, a proven bound) are
+    broadcast and anti-joined away, and those classes are far above ``k``.
+    The remaining rows meet only the classes below ``k`` in a null-safe join,
+    so no class, however large, sends its rows to one task.
     """
     names = list(quasi_identifiers)
+    spark = df.sparkSession
+    buckets = hot_share_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.select(F.col(id_col), *[e.alias(n) for n, e in quasi_identifiers.items()])
-    small = class_sizes(df, quasi_identifiers).where(F.col("class_size") < k)
-    small = small.select(*[F.col(n).alias(f"__tv_k_{n}") for n in names], "class_size")
-    cond = reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col(f"__tv_k_{n}")) for n in names])
-    return keyed.join(small, cond, "inner").select(F.col(id_col), F.col("class_size").cast("long"))
+    sizes = class_sizes(df, quasi_identifiers)
+    total = keyed.count()
+    threshold = max(k, total // (2 * buckets))
+
+    def renamed(frame: DataFrame, prefix: str) -> DataFrame:
+        return frame.select(*[F.col(n).alias(f"{prefix}{n}") for n in names], "class_size")
+
+    def matches(prefix: str) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col(f"{prefix}{n}")) for n in names])
+
+    hot = renamed(sizes.where(F.col("class_size") >= threshold), "__tv_h_").drop("class_size")
+    cool = keyed.join(F.broadcast(hot), matches("__tv_h_"), "left_anti")
+    small = renamed(sizes.where(F.col("class_size") < k), "__tv_k_")
+    return cool.join(small, matches("__tv_k_"), "inner").select(F.col(id_col), F.col("class_size").cast("long"))
 
 
 def generalization_steps(
