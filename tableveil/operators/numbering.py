@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tableveil.session import pin
 
 _MID = "__tv_mid"
+_TIE = "__tv_tie"
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -65,11 +66,16 @@ def number_rows(
     pinned rows totalled in the same pass that counts the partitions.
     """
     if order_by:
+        # Rows that tie on every key are interchangeable, so the scan position
+        # may break the tie: a run of identical rows (even a third of the
+        # table) is then spread over range partitions instead of one.
+        keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
+        keys = [*order_by, F.col(_TIE).asc()]
         if num_partitions:
-            staged = df.repartitionByRange(num_partitions, *order_by)
+            staged = keyed.repartitionByRange(num_partitions, *keys)
         else:
-            staged = df.repartitionByRange(*order_by)
-        staged = staged.sortWithinPartitions(*order_by)
+            staged = keyed.repartitionByRange(*keys)
+        staged = staged.sortWithinPartitions(*keys)
     else:
         staged = df
     kept = df.columns if keep is None else [c for c in df.columns if c in set(keep)]

@@ -80,3 +80,15 @@ def test_masks_keep_equality_order_and_are_gap_free(spark, values):
     distinct = sorted({v for v in values}, key=lambda x: (x is not None, x if x is not None else 0))
     assert {orig: i + 1 for i, orig in enumerate(distinct)} == dict(pairs)
     assert rel.output.count() == len(values)
+
+
+def test_identical_rows_spread_over_partitions(spark):
+    # A third of the rows are one repeated row.
+    rows = [(1, "same")] * 3000 + [(i, f"v{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "k int, s string").repartition(4)
+    n = number_rows(df, order_columns(df), num_partitions=8)
+    per_part = n.df.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert sorted(r.row_id for r in n.df.collect()) == list(range(1, 9001))
+    ids = {r.row_id for r in n.df.where((F.col("k") == 1) & (F.col("s") == "same")).collect()}
+    assert len(ids) == 3000 and max(ids) - min(ids) == 2999
+    assert max(r["count"] for r in per_part) < 3000
