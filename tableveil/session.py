@@ -46,7 +46,8 @@ def pin(df: DataFrame) -> DataFrame:
     except AnalysisException:
         return df.checkpoint(eager=True)
     _PINNED.append(path)
-    return spark.read.parquet(path)
+    # The schema is known, so reading back needs no footer-inference job.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # Folders written by ``pin`` in this process, oldest first.

@@ -17,6 +17,7 @@ def write_table(df: DataFrame, name: str, catalog: TableCatalog, sort_by: str |
     if sort_by is not None:
         out = out.orderBy(sort_by)
     path = catalog.write_path(name)
+    catalog.forget(name)
     if path is None:
         out.write.mode("overwrite").format("parquet").saveAsTable(name)
         return name
@@ -33,6 +34,7 @@ def write_csv(df: DataFrame, path: str) -> str:
 def append_table(df: DataFrame, name: str, catalog: TableCatalog) -> str:
     """Add ``df``'s rows to the named table (created when absent); used only for dictionary growth."""
     path = catalog.write_path(name)
+    catalog.forget(name)
     if path is None:
         df.write.mode("append").format("parquet").saveAsTable(name)
         return name

@@ -27,6 +27,7 @@ class TableCatalog:
     spark: SparkSession
     namespaces: dict[str, str] = field(default_factory=dict)
     write_root: str | None = None
+    _reads: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def _split(self, name: str) -> tuple[str, str] | None:
         name = name.strip()
@@ -65,12 +66,21 @@ class TableCatalog:
         return out
 
     def read(self, name: str) -> DataFrame:
-        """Every row and column of the named table, as stored."""
+        """Every row and column of the named table, as stored.
+
+        Reads are remembered per name until the table is written through this
+        catalog, so checking a policy and running it resolve the files once.
+        """
+        key = name.strip()
+        if key in self._reads:
+            return self._reads[key]
         for path in self._candidates(name):
             try:
-                return self.spark.read.parquet(path)
+                df = self.spark.read.parquet(path)
             except AnalysisException:
                 continue
+            self._reads[key] = df
+            return df
         if self._split(name) is None and "/" not in name:
             return self.spark.table(name)
         raise LookupError(f"table not found: {name}")
@@ -87,6 +97,10 @@ class TableCatalog:
     def exists(self, name: str) -> bool:
         return self.schema_of(name) is not None
 
+    def forget(self, name: str) -> None:
+        """Drop the remembered read of a table that has just been (re)written."""
+        self._reads.pop(name.strip(), None)
+
 
 def read_table(spark: SparkSession, name: str, catalog: TableCatalog | None = None) -> DataFrame:
     """Read a table by catalog name or by Parquet path, unchanged."""
