@@ -85,6 +85,64 @@ def build_dictionary(df: DataFrame, column: str, values: DataFrame | None = None
     )
 
 
+def build_dictionaries(df: DataFrame, columns: list[str]) -> dict[str, Dictionary]:
+    """Dictionaries of several columns in one pass over ``df``.
+
+    Each row contributes one (column, value) entry per listed column; every
+    column keeps its own typed field, so values still rank in their own type.
+    One aggregation (pre-aggregated per partition), one numbering and one
+    pinned copy serve all columns; a column's ids are its entries' positions
+    minus the number of entries of the columns before it.
+    """
+    if len(columns) <= 1:
+        return {c: build_dictionary(df, c) for c in columns}
+    types = {f.name: f.dataType for f in df.schema.fields}
+    slot = "__tv_slot"
+    fields = [f"__tv_v{i}" for i in range(len(columns))]
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias(slot),
+                *[
+                    (F.col(f"`{c}`") if j == i else F.lit(None).cast(types[c])).alias(fields[j])
+                    for j, c in enumerate(columns)
+                ],
+            )
+            for i in range(len(columns))
+        ]
+    )
+    stacked = df.select(F.inline(entries))
+    grouped = stacked.groupBy(slot, *fields).agg(F.count(F.lit(1)).alias(COUNT))
+    sums = {}
+    for i, c in enumerate(columns):
+        mine = F.col(slot) == i
+        sums[f"n{i}"] = F.when(mine, 1).otherwise(0)
+        sums[f"rows{i}"] = F.when(mine, F.col(COUNT)).otherwise(0)
+        sums[f"nulls{i}"] = F.when(mine & F.col(fields[i]).isNull(), 1).otherwise(0)
+        if _value_width(types[c]) is None:
+            sums[f"bytes{i}"] = F.when(mine, F.coalesce(F.octet_length(F.col(fields[i])), F.lit(0))).otherwise(0)
+    order = [F.col(slot).asc()] + [F.col(f).asc_nulls_first() for f in fields]
+    numbered = number_rows(grouped, order, id_col=ID, sums=sums)
+    totals = numbered.sums
+    out, start = {}, 0
+    for i, c in enumerate(columns):
+        size = int(totals[f"n{i}"])
+        values = numbered.df.where(F.col(slot) == i).select(
+            F.col(fields[i]).alias(VALUE), (F.col(ID) - F.lit(start)).alias(ID), F.col(COUNT)
+        )
+        width = _value_width(types[c])
+        out[c] = Dictionary(
+            column=c,
+            values=values,
+            size=size,
+            rows=int(totals[f"rows{i}"]),
+            value_bytes=int(totals.get(f"bytes{i}", 0)) + size * (width or 16),
+            has_null=totals[f"nulls{i}"] > 0,
+        )
+        start += size
+    return out
+
+
 def lookup(
     df: DataFrame,
     dictionary: Dictionary,
@@ -142,9 +200,12 @@ def pseudonymize(
     Each column gets its own dictionary (``dictionaries`` may supply some, for
     example to share ids across tables).
     """
+    given = dict(dictionaries or {})
+    missing = [c for c in columns if c not in given]
+    given.update(build_dictionaries(df, missing))
     out = df
     for i, name in enumerate(columns):
-        d = (dictionaries or {}).get(name) or build_dictionary(df, name)
+        d = given[name]
         tmp = f"__tv_mask_{i}"
         out = lookup(out, d, name, tmp, salt_key=salt_key)
         out = out.withColumn(name, F.col(tmp)).drop(tmp)

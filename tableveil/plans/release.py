@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tableveil.functions.draws import day_offset, uniform_draw
 from tableveil.functions.rules import as_text, bucket_value, shift_value, suppressed
 from tableveil.operators.numbering import Numbered, number_rows, order_columns
-from tableveil.operators.pseudonymize import Dictionary, build_dictionary, lookup
+from tableveil.operators.pseudonymize import Dictionary, build_dictionaries, lookup
 from tableveil.plans.policy import Policy
 
 # Suffix of released values in ``Release.paired``, which holds each row's
@@ -119,9 +119,8 @@ def apply_rules(
     input_cols = [f.name for f in schema.fields if f.name != id_col]
     types = {f.name: f.dataType for f in schema.fields}
     present = set(numbered.columns)
-    for c in rules.masked:
-        if c not in dictionaries:
-            dictionaries[c] = build_dictionary(numbered, c)
+    missing = [c for c in rules.masked if c not in dictionaries]
+    dictionaries.update(build_dictionaries(numbered, missing))
 
     wide = numbered
     id_cols = {}

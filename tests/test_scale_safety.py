@@ -92,3 +92,23 @@ def test_identical_rows_spread_over_partitions(spark):
     ids = {r.row_id for r in n.df.where((F.col("k") == 1) & (F.col("s") == "same")).collect()}
     assert len(ids) == 3000 and max(ids) - min(ids) == 2999
     assert max(r["count"] for r in per_part) < 3000
+
+
+def test_one_pass_dictionaries_equal_single_column_ones(spark):
+    from tableveil.operators.pseudonymize import VALUE, ID, build_dictionaries
+
+    rows = [
+        (1, "b", 0.0, None),
+        (None, "a", -0.0, "x"),
+        (3, None, float("nan"), "x"),
+        (1, "b", 2.5, None),
+        (2, "", float("nan"), "y"),
+    ]
+    df = spark.createDataFrame(rows, "i bigint, s string, d double, t string")
+    together = build_dictionaries(df, ["i", "s", "d", "t"])
+    for c in ["i", "s", "d", "t"]:
+        alone = build_dictionary(df, c)
+        got = {(str(r[VALUE]), r[ID]) for r in together[c].values.collect()}
+        want = {(str(r[VALUE]), r[ID]) for r in alone.values.collect()}
+        assert got == want and together[c].size == alone.size
+        assert together[c].has_null == alone.has_null and together[c].rows == alone.rows
