@@ -77,6 +77,23 @@ def run_policy(
     )
 
 
+def run(
+    spark: SparkSession,
+    policy_table: str,
+    catalog: TableCatalog | None = None,
+    policy_id: int | None = None,
+    order_by: str | list[str] | None = None,
+    seed: str | None = None,
+) -> JobResult:
+    """Read a stored policy, refuse it if invalid, de-identify its input and write both tables.
+
+    ``order_by=None`` numbers rows in no stated order; pass ``'all'`` (every
+    column) or key columns to make ids repeatable across runs.
+    """
+    catalog = catalog or TableCatalog(spark)
+    return run_policy(catalog, load_policy(catalog, policy_table, policy_id), seed=seed, order_by=order_by)
+
+
 BATCH_SCHEMA = T.StructType(
     [
         T.StructField("policy_id", T.LongType()),

@@ -181,3 +181,13 @@ def release_table(
     keep = [c for c in df.columns if c not in removed]
     numbered = number_input(df, order_by, keep=keep)
     return apply_rules(numbered.df, rules, seed=seed, rows=numbered.count, input_schema=df.schema)
+
+
+def apply_policy(
+    df: DataFrame,
+    policy: Policy | Rules,
+    order_by: str | list[str] | None = None,
+    seed: str | None = None,
+) -> Release:
+    """Number ``df`` (in no stated order unless ``order_by``) and apply every rule of ``policy``."""
+    return release_table(df, policy, seed=seed, order_by=order_by)

@@ -40,3 +40,10 @@ def append_table(df: DataFrame, name: str, catalog: TableCatalog) -> str:
         return name
     df.write.mode("append").parquet(path)
     return path
+
+
+def write_mapping(mapping: DataFrame | None, name: str, catalog: TableCatalog) -> str | None:
+    """Replace the mapping table in one write, or leave it untouched when nothing is masked."""
+    if mapping is None:
+        return None
+    return write_table(mapping, name, catalog)

@@ -50,6 +50,24 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, strict: bool = True
+) -> DataFrame:
+    """Load headed CSV files as a typed table with Spark's CSV reader.
+
+    With ``strict`` any malformed line fails the load; otherwise malformed
+    lines are dropped (Spark judges only the columns a query reads, so a bare
+    ``count()`` may still include them).  Without a schema every column is
+    read as text: types are never guessed from the data.  Use
+    ``lines_from_files`` and ``load_exports`` when bad lines must be
+    quarantined with their line numbers.
+    """
+    reader = spark.read.option("header", True).option("mode", "FAILFAST" if strict else "DROPMALFORMED")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
 def lines_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of every file in ``folder`` as (file_name, line_no, line).
 
