@@ -659,212 +659,6 @@ def deidentify_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linked_release.release_together(catalog, frames, linked_release.CLINICAL_RULES, seed=DEMO_SEED)
 
 
-# ---------------------------------------------------------------------------
-# Profiles and estimates
-# ---------------------------------------------------------------------------
-
-
-def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.column_profile(read_clinical(spark, tables_dir, "encounters"))
-
-
-def approx_distinct_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enc = read_clinical(spark, tables_dir, "encounters")
-    scalar = [f.name for f in enc.schema.fields if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
-    return profiling.approx_distinct(enc, scalar)
-
-
-def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enc = read_clinical(spark, tables_dir, "encounters")
-    return profiling.approx_quantiles(enc, ["age", "cost_encounter"], [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99])
-
-
-def heavy_hitter_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enc = read_clinical(spark, tables_dir, "encounters")
-    return profiling.heavy_hitters(enc, ["patient_id", "facility", "drg", "race"], share=0.0075)
-
-
-def generalize_until_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enc = read_clinical(spark, tables_dir, "encounters")
-    steps = privacy.generalization_steps(
-        enc,
-        "age",
-        [5, 10, 20, 40, 80, 160],
-        {"facility": F.col("facility"), "admission_year": F.year("admission_date")},
-        k=5,
-    )
-    return spark.createDataFrame(steps, "width bigint, n_classes bigint, min_class_size bigint, chosen boolean")
-
-
-def late_observations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    obs = read_clinical(spark, tables_dir, "observations")
-    return profiling.late_arrivals(obs, audits.utc_date(F.col("observed_at")), "code", "observed_at", "received_at", 24.0)
-
-
-# ---------------------------------------------------------------------------
-# Raw CSV exports
-# ---------------------------------------------------------------------------
-
-
-def csv_load_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of every good export line; bad lines written to a quarantine table."""
-    catalog = clinical_catalog(spark, tables_dir, "csv-load")
-    judged = csv_intake.judge_once(read_clinical(spark, tables_dir, "intake_lines"))
-    write_table(csv_intake.bad_lines(judged), "intake.quarantine", catalog)
-    write_table(csv_intake.good_rows(judged), "intake.encounters", catalog)
-    judged.unpersist()
-    return catalog.read("intake.encounters")
-
-
-def csv_load_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per export file: accepted whole or refused whole; rows of accepted files written."""
-    catalog = clinical_catalog(spark, tables_dir, "csv-strict")
-    judged = csv_intake.judge_once(read_clinical(spark, tables_dir, "intake_lines"))
-    write_table(csv_intake.strict_rows(judged), "intake.encounters_strict", catalog)
-    write_table(csv_intake.strict_file_status(judged), "intake.file_status", catalog)
-    judged.unpersist()
-    return catalog.read("intake.file_status")
-
-
-# The policy the intake job applies to loaded exports.
-INTAKE_POLICY = {
-    "table_name_input": "intake.encounters",
-    "table_name_output": "release.intake_encounters_deid",
-    "table_name_output_mapping": "vault.intake_encounters_deid_mapping",
-    "columns_masked_but_relative": ["patient_id", "encounter_id"],
-    "columns_dates_moved_in_tandem": ["admission_date", "discharge_date"],
-    "scale_date_movement": [-30, 30],
-    "columns_removed": ["race"],
-    "columns_bucketed": ["age", "5", "cost_encounter", "1000"],
-}
-
-
-def csv_intake_deidentify(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load exports, store the intake policy as a one-row table, and release the loaded rows."""
-    catalog = clinical_catalog(spark, tables_dir, "csv-intake")
-    judged = csv_intake.judge_once(read_clinical(spark, tables_dir, "intake_lines"))
-    write_table(csv_intake.bad_lines(judged), "intake.quarantine", catalog)
-    write_table(csv_intake.good_rows(judged).drop("source_file", "source_line"), "intake.encounters", catalog)
-    judged.unpersist()
-    stored = spark.createDataFrame([INTAKE_POLICY], POLICY_TABLE_SCHEMA)
-    write_table(stored, "intake.deid_policy", catalog)
-    policy = load_policy(catalog, "intake.deid_policy")
-    run_policy(catalog, policy, seed=DEMO_SEED, order_by="all")
-    return catalog.read(policy.output_name)
-
-
-# ---------------------------------------------------------------------------
-# Streams
-# ---------------------------------------------------------------------------
-
-
-def stream_dedupe_resent_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vitals feed streamed with resent copies dropped; the appended output read back."""
-    runner.prefer_rocksdb(spark)
-    schema = read_clinical(spark, tables_dir, "observations").schema
-    feed = observations.read_feed(spark, tables_dir, "observations.parquet", schema)
-    root = fresh_folder(spark, "stream-dedupe")
-    runner.run_to_folder(observations.drop_resent(feed), f"{root}/out", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/out")
-
-
-def stream_deidentify_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vitals feed de-identified as it arrives, with dictionaries fixed before the start."""
-    patients = shared_dictionary([read_clinical(spark, tables_dir, "patients")], "patient_id")
-    encounters = shared_dictionary([read_clinical(spark, tables_dir, "encounters")], "encounter_id")
-    schema = read_clinical(spark, tables_dir, "observations").schema
-    feed = observations.read_feed(spark, tables_dir, "observations.parquet", schema)
-    released = observations.deidentify_observations(feed, patients, encounters, seed=DEMO_SEED)
-    root = fresh_folder(spark, "stream-deid")
-    runner.run_to_folder(released, f"{root}/out", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/out")
-
-
-def stream_intake_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export lines streamed into typed intake rows and a quarantine; the quarantine read back."""
-    schema = read_clinical(spark, tables_dir, "intake_lines").schema
-    lines = observations.read_feed(spark, tables_dir, "intake_lines.parquet", schema)
-    good, bad = intake.split_stream(lines)
-    root = fresh_folder(spark, "stream-intake")
-    runner.run_to_folder(good, f"{root}/intake", f"{root}/_checkpoint_intake")
-    runner.run_to_folder(bad, f"{root}/quarantine", f"{root}/_checkpoint_quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
-
-
-# ---------------------------------------------------------------------------
-# Incremental releases and releases of several tables
-# ---------------------------------------------------------------------------
-
-
-def upsert_deidentified_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Encounters released in two batches (before and from 2023-01-01), the second merged in place."""
-    catalog = clinical_catalog(spark, tables_dir, "upsert")
-    enc = read_clinical(spark, tables_dir, "encounters")
-    keep = ["facility", "admission_date", "discharge_date", "last_updated_date", "drg", "age", "cost_encounter"]
-    names = {"encounter_id": "encounter_key", "patient_id": "patient_key"}
-    args = dict(
-        release_name="release.encounters_upsert",
-        mapping_name="vault.encounters_upsert_mapping",
-        key="encounter_id",
-        version="last_updated_date",
-        masked=["encounter_id", "patient_id"],
-        keep=keep,
-        names=names,
-    )
-    cutoff = F.lit("2023-01-01").cast("date")
-    upsert.merge_batch(catalog, enc.where(F.col("last_updated_date") < cutoff), **args)
-    upsert.merge_batch(catalog, enc.where(F.col("last_updated_date") >= cutoff), **args)
-    return catalog.read("release.encounters_upsert")
-
-
-def deidentify_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Patients, encounters, charge lines and observations released together.
-
-    Patient and visit pseudonyms come from dictionaries shared by all tables,
-    and every row of one patient moves by that patient's offset (rows with no
-    known patient by their visit's).  Returns one status row per table.
-    """
-    catalog = clinical_catalog(spark, tables_dir, "all-tables")
-    frames = {t: read_clinical(spark, tables_dir, t) for t in ("patients", "encounters", "charge_lines", "observations")}
-    patient_ids = shared_dictionary([frames["patients"], frames["encounters"], frames["observations"]], "patient_id", keep_null=True)
-    visit_ids = shared_dictionary([frames["encounters"], frames["charge_lines"], frames["observations"]], "encounter_id", keep_null=True)
-    visit_patient = frames["encounters"].groupBy("encounter_id").agg(F.max("patient_id").alias("__tv_patient"))
-    plans = {
-        "patients": Rules(masked=["patient_id", "mrn"], shifted=["birth_date", "created_at"],
-                          removed=["given_name", "family_name", "phone", "email", "national_id"]),
-        "encounters": Rules(masked=["encounter_id", "patient_id"],
-                            shifted=["admission_date", "discharge_date", "last_updated_date", "registered_at"],
-                            removed=["race", "discharge_note"],
-                            buckets=[("age", 5), ("cost_encounter", 1000), ("total_charges", 500)]),
-        "charge_lines": Rules(masked=["encounter_id"], shifted=["service_at", "posted_on"], removed=["payer"],
-                              buckets=[("amount", 100), ("unit_price", 25)]),
-        "observations": Rules(masked=["encounter_id", "patient_id"], shifted=["observed_at", "received_at"],
-                              buckets=[("value", 5)]),
-    }
-    status = []
-    for t, rules in plans.items():
-        rules.bounds = (-30, 30)
-        n = number_input(frames[t], "all")
-        df = n.df
-        if t == "charge_lines":
-            df = df.join(visit_patient, "encounter_id", "left").select(*n.df.columns, "__tv_patient")
-        else:
-            df = df.withColumn("__tv_patient", F.col("patient_id"))
-        visit = F.col("encounter_id") if "encounter_id" in frames[t].columns else F.lit(None).cast("string")
-        key = F.coalesce(
-            F.concat(F.lit("patient:"), F.col("__tv_patient").cast("string")),
-            F.concat(F.lit("encounter:"), visit),
-            F.col("row_id").cast("string"),
-        )
-        shared = {"patient_id": patient_ids, "encounter_id": visit_ids}
-        rel = apply_rules(df, rules, seed=DEMO_SEED, rows=n.count, offset_key=key,
-                          dictionaries={c: d for c, d in shared.items() if c in rules.masked})
-        write_table(rel.mapping, f"vault.{t}_all_mapping", catalog)
-        write_table(rel.output.drop("__tv_patient"), f"release.{t}_all", catalog)
-        status.append((t, f"release.{t}_all", n.count, n.count * len(rules.masked)))
-    return spark.createDataFrame(status, "table_name string, output_table string, output_rows bigint, mapping_rows bigint")
-
-
 def suggest_policy_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule suggestions for every column of the clinical tables, learned from accepted stored policies."""
     catalog = TableCatalog(spark, {"clinical": tables_dir})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -22,9 +23,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
+            )
+        # In local mode the driver is the only machine, so its own scratch
+        # folder is shared by every task.
+        configured = tempfile.mkdtemp(prefix="tableveil-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

@@ -8,7 +8,6 @@ from functools import partial
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tableveil.operators.numbering import with_row_id
 from tableveil.operators.rules import bucket, build_mapping, ordered, shift_dates, suppress, with_day_offset
