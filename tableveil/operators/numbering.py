@@ -37,6 +37,32 @@ class Numbered:
     sums: dict | None = None
 
 
+# Upper bound on range partitions (the offsets table has one row per partition).
+MAX_RANGE_PARTITIONS = 1_000_000
+# Up to this many partitions the offsets travel as a literal in the plan;
+# beyond it they are a broadcast table (bounded by the partition count).
+LITERAL_OFFSETS = 10_000
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Range partitions for sorting ``df``: enough for the advisory partition size.
+
+    Adaptive execution can merge small shuffle partitions but never splits a
+    range partition, so the count is sized up front from Catalyst's size
+    estimate of the input (never fewer than ``spark.sql.shuffle.partitions``).
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    try:
+        jvm = spark.sparkContext._jvm
+        target = int(jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory))
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return base
+    return int(max(base, min(-(-size // max(target, 1)), MAX_RANGE_PARTITIONS)))
+
+
 def order_columns(df: DataFrame, columns: list[str] | None = None) -> list[Column]:
     """Ascending, NULL-first sort keys over ``columns`` (default: all, in schema order).
 
@@ -71,10 +97,7 @@ def number_rows(
         # table) is then spread over range partitions instead of one.
         keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
         keys = [*order_by, F.col(_TIE).asc()]
-        if num_partitions:
-            staged = keyed.repartitionByRange(num_partitions, *keys)
-        else:
-            staged = keyed.repartitionByRange(*keys)
+        staged = keyed.repartitionByRange(num_partitions or range_partitions(df), *keys)
         staged = staged.sortWithinPartitions(*keys)
     else:
         staged = df
@@ -97,8 +120,19 @@ def number_rows(
         for p in range(max(counts) + 1):
             starts.append(running)
             running += counts.get(p, 0)
-        start_of = F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), part.cast("int") + 1)
-        numbered = pinned.withColumn(id_col, start_of + F.col(_MID).bitwiseAND(F.lit(_LOW_BITS)) + 1)
+        position = F.col(_MID).bitwiseAND(F.lit(_LOW_BITS)) + 1
+        if len(starts) <= LITERAL_OFFSETS:
+            start_of = F.element_at(F.array(*[F.lit(s).cast("long") for s in starts]), part.cast("int") + 1)
+            numbered = pinned.withColumn(id_col, start_of + position)
+        else:
+            offsets = df.sparkSession.createDataFrame(
+                list(enumerate(starts)), "__tv_part int, __tv_start bigint"
+            )
+            numbered = (
+                pinned.join(F.broadcast(offsets), part.cast("int") == F.col("__tv_part"))
+                .withColumn(id_col, F.col("__tv_start") + position)
+                .drop("__tv_part", "__tv_start")
+            )
     ordered_cols = [id_col] + [c for c in kept if c != id_col]
     return Numbered(numbered.select(*[F.col(f"`{c}`") for c in ordered_cols]), total, totals)
 

@@ -112,3 +112,29 @@ def test_one_pass_dictionaries_equal_single_column_ones(spark):
         want = {(str(r[VALUE]), r[ID]) for r in alone.values.collect()}
         assert got == want and together[c].size == alone.size
         assert together[c].has_null == alone.has_null and together[c].rows == alone.rows
+
+
+def test_range_partitions_grow_with_input_size(spark):
+    from tableveil.operators.numbering import range_partitions
+
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/lineitem.parquet")
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert range_partitions(lines) >= base
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        many = range_partitions(lines)
+        assert many > base
+        n = number_rows(lines, order_columns(lines))
+        assert sorted(r.row_id for r in n.df.select("row_id").collect()) == list(range(1, lines.count() + 1))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_offsets_as_broadcast_table_beyond_the_literal_limit(spark, monkeypatch):
+    from tableveil.operators import numbering
+
+    monkeypatch.setattr(numbering, "LITERAL_OFFSETS", 2)
+    df = spark.read.parquet(f"{data_dir('sf0.001')}/orders.parquet")
+    n = number_rows(df, order_columns(df), num_partitions=6)
+    assert sorted(r.row_id for r in n.df.collect()) == list(range(1, df.count() + 1))
+    assert n.df.orderBy("row_id").drop("row_id").collect() == df.orderBy(*order_columns(df)).collect()
