@@ -105,3 +105,35 @@ def test_odd_column_names_are_handled_like_others(spark):
     rows = sorted(rel.output.collect())
     assert [r["a.b"] for r in rows] == [1, 2]
     assert [r["select"] for r in rows] == [None, None]
+
+
+def _policy_frame(spark, rows, extra_schema=""):
+    from tableveil.plans.policy import POLICY_TABLE_SCHEMA
+
+    schema = POLICY_TABLE_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ")
+    return spark.createDataFrame(rows, schema + extra_schema)
+
+
+def test_policy_table_checks(spark):
+    one = [("db.t", None, None, ["a"], None, None, None, None)]
+    assert Policy.from_table(_policy_frame(spark, one)).masked == ["a"]
+    with pytest.raises(PolicyError):
+        Policy.from_table(_policy_frame(spark, []))
+    with pytest.raises(PolicyError):
+        Policy.from_table(_policy_frame(spark, one * 2))
+    with pytest.raises(PolicyError):
+        Policy.from_table(_policy_frame(spark, [r + (1,) for r in one], ",surprise int"))
+    wrong_type = spark.createDataFrame([("db.t", "race")], "table_name_input string, columns_removed string")
+    with pytest.raises(PolicyError):
+        Policy.from_table(wrong_type)
+    no_input = spark.createDataFrame([(["a"],)], "columns_removed array<string>")
+    with pytest.raises(PolicyError):
+        Policy.from_table(no_input)
+
+
+def test_input_with_a_row_id_column_is_refused(spark):
+    from tableveil.plans.policy import validate_policy
+
+    schema = T.StructType([T.StructField("ROW_ID", T.LongType()), T.StructField("x", T.LongType())])
+    with pytest.raises(PolicyError):
+        validate_policy(Policy(table_name_input="db.t"), lambda n: schema if n == "db.t" else None)
