@@ -649,7 +649,7 @@ def upsert_deidentified_encounters(spark: SparkSession, tables_dir: str) -> Data
     cutoff = F.lit("2023-01-01").cast("date")
     upsert.merge_batch(catalog, enc.where(F.col("last_updated_date") < cutoff), **args)
     upsert.merge_batch(catalog, enc.where(F.col("last_updated_date") >= cutoff), **args)
-    return catalog.read("release.encounters_upsert")
+    return catalog.read("release.encounters_upsert").drop(upsert.BUCKET)
 
 
 def deidentify_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,11 @@ largest id in ascending value order (NULL first); ids already issued never
 change.  The released table keeps one row per key: the latest version
 (greatest version column, ties by the greater row) over everything merged so
 far.  Rerunning the same update changes nothing.
+
+The release is partitioned by a bucket of the pseudonymous key (ids never
+change, so neither do buckets).  A merge reads only the buckets its batch
+touches (partition pruning) and replaces only those (dynamic partition
+overwrite); the rest of the release is not rewritten.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from tableveil.sinks import append_table, write_table
 from tableveil.sources.tables import TableCatalog
 
 ENTRY_COLUMNS = ["column_name", "original_value", "de_id_value"]
+BUCKET = "key_bucket"
+DEFAULT_BUCKETS = 64
 
 
 def _new_entries(values: DataFrame, column: str, known: DataFrame) -> DataFrame:
@@ -82,6 +89,7 @@ def merge_batch(
     masked: list[str],
     keep: list[str],
     names: dict[str, str],
+    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Merge ``batch`` into the stored release and mapping (both created when absent)."""
     spark = batch.sparkSession
@@ -93,11 +101,14 @@ def merge_batch(
     additions = pin(reduce(DataFrame.unionByName, fresh))
     entries = known.unionByName(additions)
     current = current_rows(batch, key, version)
+    key_out = names[key]
     incoming = _released(current, entries, key, masked, keep, names)
+    incoming = incoming.withColumn(BUCKET, F.pmod(F.col(key_out), F.lit(buckets)).cast("int"))
     if catalog.exists(release_name):
-        stored = catalog.read(release_name)
+        # The touched buckets number at most ``buckets``: a bounded list.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        stored = catalog.read(release_name).where(F.col(BUCKET).isin(touched))
         both = stored.unionByName(incoming)
-        key_out = names[key]
         others = [c for c in both.columns if c not in (key_out, version)]
         best = both.groupBy(key_out).agg(F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("b"))
         merged = best.select(F.col(key_out), *[F.col("b")[c].alias(c) for c in [version] + others])
@@ -107,4 +118,4 @@ def merge_batch(
     merged = pin(merged)
     if additions.limit(1).count() > 0 or not catalog.exists(mapping_name):
         append_table(additions, mapping_name, catalog)
-    write_table(merged, release_name, catalog)
+    write_table(merged, release_name, catalog, partition_by=BUCKET, only_touched_partitions=True)

@@ -7,21 +7,35 @@ from pyspark.sql import DataFrame
 from tableveil.sources.tables import TableCatalog
 
 
-def write_table(df: DataFrame, name: str, catalog: TableCatalog, sort_by: str | None = None) -> str:
+def write_table(
+    df: DataFrame,
+    name: str,
+    catalog: TableCatalog,
+    sort_by: str | None = None,
+    partition_by: str | None = None,
+    only_touched_partitions: bool = False,
+) -> str:
     """Create or replace the named table with ``df`` in one write; return where it went.
 
     With ``sort_by`` the files are range-partitioned and sorted on that column,
-    so reading them in file order gives that order.
+    so reading them in file order gives that order.  With ``partition_by`` the
+    table is partitioned on that column; ``only_touched_partitions`` then
+    replaces just the partitions ``df`` has rows for and keeps the others.
     """
     out = df
     if sort_by is not None:
         out = out.orderBy(sort_by)
+    writer = out.write.mode("overwrite")
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+        if only_touched_partitions:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
     path = catalog.write_path(name)
     catalog.forget(name)
     if path is None:
-        out.write.mode("overwrite").format("parquet").saveAsTable(name)
+        writer.format("parquet").saveAsTable(name)
         return name
-    out.write.mode("overwrite").parquet(path)
+    writer.parquet(path)
     return path
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import pytest
@@ -180,3 +181,40 @@ def test_default_names_policy_writes_no_mapping(spark, folder):
     run_policy(catalog, policy, seed="demo")
     assert catalog.exists("clinical.encounters_deid")
     assert not catalog.exists("clinical.encounters_deid_mapping")
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, folder, encounters):
+    catalog = TableCatalog(spark, {"clinical": folder}, write_root=fresh_folder(spark, "upsert-buckets"))
+    args = dict(
+        release_name="release.e",
+        mapping_name="vault.m",
+        key="encounter_id",
+        version="last_updated_date",
+        masked=["encounter_id", "patient_id"],
+        keep=["facility", "last_updated_date"],
+        names={"encounter_id": "encounter_key", "patient_id": "patient_key"},
+        buckets=8,
+    )
+    merge_batch(catalog, encounters, **args)
+    root = catalog.write_path("release.e").replace("file:", "")
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("key_bucket=")}
+
+    before = files()
+    # A made-up later version of one visit.
+    visit = encounters.select("encounter_id").where(F.col("encounter_id").isNotNull()).first()[0]
+    later = encounters.where(F.col("encounter_id") == visit).limit(1).withColumn(
+        "last_updated_date", F.lit("2030-01-01").cast("date")
+    )
+    merge_batch(catalog, later, **args)
+    after = files()
+    changed = [d for d in before if before[d] != after.get(d)]
+    assert len(changed) == 1
+    row = catalog.read("release.e").join(
+        catalog.read("vault.m").where((F.col("column_name") == "encounter_id") & (F.col("original_value") == visit))
+        .select(F.col("de_id_value").cast("long").alias("encounter_key")),
+        "encounter_key",
+    ).first()
+    assert str(row.last_updated_date) == "2030-01-01"
+    assert catalog.read("release.e").count() == encounters.select("encounter_id").distinct().count()
