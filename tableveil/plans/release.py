@@ -73,7 +73,6 @@ class Release:
     mapping: DataFrame | None
     dictionaries: dict[str, Dictionary]
     rows: int
-    _wide: DataFrame | None = None
     paired: DataFrame | None = None
 
 
@@ -166,7 +165,7 @@ def apply_rules(
         *[F.col(f"`{c}`") for c in input_cols if c in present],
         *[released(c).alias(c + RELEASED) for c in input_cols if c in present],
     )
-    return Release(output=output, mapping=mapping, dictionaries=dictionaries, rows=rows or 0, _wide=wide, paired=paired)
+    return Release(output=output, mapping=mapping, dictionaries=dictionaries, rows=rows or 0, paired=paired)
 
 
 def release_table(
