@@ -63,6 +63,27 @@ def range_partitions(df: DataFrame) -> int:
     return int(max(base, min(-(-size // max(target, 1)), MAX_RANGE_PARTITIONS)))
 
 
+def _reads_shuffle_output(df: DataFrame) -> bool:
+    try:
+        return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+    except Exception:
+        return True
+
+
+def _with_tie_break(df: DataFrame) -> DataFrame:
+    """Add a per-row position that is the same in every attempt of a task.
+
+    A file scan yields rows in a fixed order, so the position within the
+    partition is stable.  Rows read from a shuffle arrive in varying order, so
+    each partition is first sorted by content (a hash, then every column);
+    rows that still tie are identical and may take each other's positions.
+    """
+    if _reads_shuffle_output(df):
+        content = [F.col(f"`{c}`") for c in df.columns]
+        df = df.sortWithinPartitions(F.xxhash64(*content), *content)
+    return df.withColumn(_TIE, F.monotonically_increasing_id())
+
+
 def order_columns(df: DataFrame, columns: list[str] | None = None) -> list[Column]:
     """Ascending, NULL-first sort keys over ``columns`` (default: all, in schema order).
 
@@ -95,7 +116,7 @@ def number_rows(
         # Rows that tie on every key are interchangeable, so the scan position
         # may break the tie: a run of identical rows (even a third of the
         # table) is then spread over range partitions instead of one.
-        keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
+        keyed = _with_tie_break(df)
         keys = [*order_by, F.col(_TIE).asc()]
         staged = keyed.repartitionByRange(num_partitions or range_partitions(df), *keys)
         staged = staged.sortWithinPartitions(*keys)

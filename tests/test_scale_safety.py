@@ -138,3 +138,15 @@ def test_offsets_as_broadcast_table_beyond_the_literal_limit(spark, monkeypatch)
     n = number_rows(df, order_columns(df), num_partitions=6)
     assert sorted(r.row_id for r in n.df.collect()) == list(range(1, df.count() + 1))
     assert n.df.orderBy("row_id").drop("row_id").collect() == df.orderBy(*order_columns(df)).collect()
+
+
+def test_tie_break_after_a_shuffle_is_content_ordered(spark):
+    from tableveil.operators.numbering import _reads_shuffle_output
+
+    scan = spark.read.parquet(f"{data_dir('sf0.001')}/orders.parquet")
+    assert not _reads_shuffle_output(scan)
+    shuffled = scan.repartition(5, "o_custkey")
+    assert _reads_shuffle_output(shuffled)
+    a = number_rows(shuffled, order_columns(shuffled), num_partitions=4).df
+    b = number_rows(shuffled, order_columns(shuffled), num_partitions=4).df
+    assert _rows(a) == _rows(b)
