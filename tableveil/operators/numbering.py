@@ -42,14 +42,29 @@ MAX_RANGE_PARTITIONS = 1_000_000
 # Up to this many partitions the offsets travel as a literal in the plan;
 # beyond it they are a broadcast table (bounded by the partition count).
 LITERAL_OFFSETS = 10_000
+_UNKNOWN_SIZE = 2**62
+
+
+def _scanned_bytes(df: DataFrame) -> int:
+    """Bytes of the plan's inputs (its leaf relations), an upper bound for our inputs.
+
+    The estimate of a whole plan is not used: without cost-based statistics a
+    join's size is the product of its sides' sizes.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    # Leaves of unknown size (in-memory rows, RDDs) report Spark's default of
+    # Long.MaxValue; they say nothing about the volume and are left out.
+    return sum(x for x in sizes if x < _UNKNOWN_SIZE)
 
 
 def range_partitions(df: DataFrame) -> int:
     """Range partitions for sorting ``df``: enough for the advisory partition size.
 
     Adaptive execution can merge small shuffle partitions but never splits a
-    range partition, so the count is sized up front from Catalyst's size
-    estimate of the input (never fewer than ``spark.sql.shuffle.partitions``).
+    range partition, so the count is sized up front from the bytes the plan
+    scans (never fewer than ``spark.sql.shuffle.partitions``).
     """
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -57,7 +72,7 @@ def range_partitions(df: DataFrame) -> int:
     try:
         jvm = spark.sparkContext._jvm
         target = int(jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory))
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        size = _scanned_bytes(df)
     except Exception:
         return base
     return int(max(base, min(-(-size // max(target, 1)), MAX_RANGE_PARTITIONS)))

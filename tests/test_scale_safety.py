@@ -150,3 +150,14 @@ def test_tie_break_after_a_shuffle_is_content_ordered(spark):
     a = number_rows(shuffled, order_columns(shuffled), num_partitions=4).df
     b = number_rows(shuffled, order_columns(shuffled), num_partitions=4).df
     assert _rows(a) == _rows(b)
+
+
+def test_range_partitions_ignore_join_products_and_unknown_sizes(spark):
+    from tableveil.operators.numbering import range_partitions
+
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    orders = spark.read.parquet(f"{data_dir('sf0.001')}/orders.parquet")
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/lineitem.parquet")
+    joined = lines.join(orders, lines.l_orderkey == orders.o_orderkey)
+    assert range_partitions(joined) == base
+    assert range_partitions(spark.createDataFrame([(1,)], "x int")) == base
