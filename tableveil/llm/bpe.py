@@ -54,7 +54,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE)
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
     others = [b for b in range(256) if b not in set(plain)]
@@ -69,7 +69,7 @@ class BpeEncoder:
             spec = json.load(f)
         model = spec["model"]
         suffix = model["end_of_word_suffix"]
-        self._bytes = bytes_of = _byte_alphabet()
+        self._bytes = bytes_of = byte_alphabet()
 
         def symbols(token: str) -> str:
             ends = token.endswith(suffix) and token != suffix
