@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from tableveil.llm.bpe import decode_ids, default_tokenizer, encode_text
 from tableveil.llm.language_id import fit_profiles, language_of
+from tableveil.llm.packing import pack_documents
 from tableveil.llm.quality_classifier import fit_quality_model, quality_score
 from tableveil.llm.quality_rules import judge
+from tableveil.llm.warc import read_archives, write_archives
+from tableveil.session import fresh_folder
 
 # A document is predicted to be good from this score on.
 GOOD = 0.7
@@ -63,3 +66,26 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = judge(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *(F.col("counts")[n].alias(n) for n in names), "base_failed", "kept")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token pieces, each with its place in a sequence of 2048 tokens."""
+    return pack_documents(table(spark, tables_dir, "documents"), default_tokenizer())
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back from them."""
+    folder = fresh_folder(spark, "archives")
+    write_archives(table(spark, tables_dir, "pages"), folder)
+    named = F.col("fields")
+    return (
+        read_archives(spark, folder)
+        .where("gap is null")
+        .select(
+            named["page-id"].cast("long").alias("page_id"),
+            "payload_bytes",
+            F.substring_index(named["warc-payload-digest"], ":", -1).alias("payload_digest"),
+            named["warc-type"].alias("record_type"),
+            named["refers-to-page-id"].cast("long").alias("refers_to"),
+        )
+    )
