@@ -3,7 +3,7 @@
 A fingerprint is a sorted array of at most ``SIZE`` distinct 64-bit hashes, the
 smallest ones of all five-word shingles of the text (the whole text is one
 shingle if it has fewer words).  Words are parted by ASCII white space and
-compared in lower case.  From fingerprints alone one can
+compared with A-Z in lower case.  From fingerprints alone one can
 
 * merge those of a document's parts into the document's (``merged``,
   ``merge_parts``),
@@ -22,6 +22,8 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,28 +32,29 @@ SHINGLE = 5
 _SPACES = " \t\n\x0b\f\r"
 
 
-def word_hashes(text: Column) -> Column:
-    """One hash for each word of a text."""
-    trimmed = F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(_SPACES))
-    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \t-\r]+"))
-    return F.transform(words, lambda w: F.xxhash64(w))
-
-
-def with_fingerprint(rows: DataFrame, text: Column, name: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of ``text`` as column ``name``."""
+def with_shingles(rows: DataFrame, text: Column, name: str = "shingles") -> DataFrame:
+    """Add the sorted, distinct hashes of all shingles of ``text`` as column ``name``."""
     hashes = f"{name}_words"
+    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    trimmed = F.btrim(lowered, F.lit(_SPACES))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \t-\r]+"))
     # Past the end there is no word, and a hash leaves missing values out: a short text gives one shingle.
     shingles = F.transform(
         F.col(hashes), lambda h, i: F.xxhash64(h, *(F.get(F.col(hashes), i + j) for j in range(1, SHINGLE)))
     )
     whole = F.slice(shingles, 1, F.greatest(F.size(hashes) - SHINGLE + 1, F.lit(1)))
     return (
-        rows.withColumn(hashes, word_hashes(text))
-        .withColumn(name, F.slice(F.sort_array(F.array_distinct(whole)), 1, SIZE))
+        rows.withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w)))
+        .withColumn(name, F.sort_array(F.array_distinct(whole)))
         .drop(hashes)
     )
 
 
+def with_fingerprint(rows: DataFrame, text: Column, name: str = "fingerprint") -> DataFrame:
+    """Add the fingerprint of ``text`` as column ``name``."""
+    return with_shingles(rows, text, name).withColumn(name, F.slice(name, 1, SIZE))
+
+
 def merged(a: Column, b: Column) -> Column:
     """The fingerprint of two texts' shingles together."""
     return F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)

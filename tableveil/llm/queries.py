@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tableveil.llm.bpe import decode_ids, default_tokenizer, encode_text
 from tableveil.llm.language_id import fit_profiles, language_of
+from tableveil.llm.near_duplicates import near_duplicate_components
 from tableveil.llm.packing import pack_documents
 from tableveil.llm.quality_classifier import fit_quality_model, quality_score
 from tableveil.llm.quality_rules import judge
@@ -89,3 +90,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
             named["refers-to-page-id"].cast("long").alias("refers_to"),
         )
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word shingles, directly or through others."""
+    return near_duplicate_components(table(spark, tables_dir, "documents"), percent=85)
