@@ -213,6 +213,7 @@ def judge(
     documents: DataFrame,
     labels: DataFrame,
     *,
+    carry: list[str],
     key: str = "doc_id",
     text: str = "text",
     stratum: str = "lang",
@@ -220,17 +221,20 @@ def judge(
     false_rejection: float = 0.03,
     error: float = 0.05,
 ) -> DataFrame:
-    """One row per document: its key, stratum, counts, ``base_failed`` and ``kept``.
+    """One row per document: ``row`` (its columns ``carry``), ``counts``, ``base_failed`` and ``kept``.
 
-    The counts are taken once and stored; cutoffs are fitted on all documents
-    that ``labels`` calls good and that pass the base rule.
+    The counts are taken once and stored with the carried columns; cutoffs are
+    fitted on all documents that ``labels`` calls good and that pass the base
+    rule.
     """
     named = documents.select(
-        F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")
+        F.struct(*carry).alias("row"),
+        F.col(key).alias("key"),
+        F.col(text).alias("text"),
+        F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
     )
     counted = pin(with_counts(named).drop("text").withColumn("base_failed", base_failed()))
     good = labels.where(F.col(label) == 1).select(F.col(key).alias("key")).distinct()
-    cutoffs = fit_cutoffs(counted.where("not base_failed").join(good, "key"), false_rejection=false_rejection, error=error)
-    return counted.withColumn("kept", ~F.col("base_failed") & passes_rules(cutoffs, "stratum")).withColumnRenamed(
-        "key", key
-    )
+    measured = counted.where("not base_failed").select("key", "stratum", "counts").join(good, "key")
+    cutoffs = fit_cutoffs(measured, false_rejection=false_rejection, error=error)
+    return counted.withColumn("kept", ~F.col("base_failed") & passes_rules(cutoffs, "stratum")).drop("key", "stratum")

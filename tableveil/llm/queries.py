@@ -15,6 +15,7 @@ from tableveil.llm.near_duplicates import near_duplicate_components
 from tableveil.llm.packing import pack_documents
 from tableveil.llm.quality_classifier import fit_quality_model, quality_score
 from tableveil.llm.quality_rules import judge
+from tableveil.llm.repeated_passages import remove_repeated
 from tableveil.llm.warc import read_archives, write_archives
 from tableveil.session import fresh_folder
 
@@ -64,9 +65,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
-    judged = judge(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    judged = judge(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), carry=["doc_id"])
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *(F.col("counts")[n].alias(n) for n in names), "base_failed", "kept")
+    return judged.select("row.doc_id", *(F.col("counts")[n].alias(n) for n in names), "base_failed", "kept")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +96,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their five-word shingles, directly or through others."""
     return near_duplicate_components(table(spark, tables_dir, "documents"), percent=85)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without passages of 400 bytes that occur elsewhere too."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated(documents).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.col("cleaned.removed").alias("n_removed"),
+        F.col("cleaned.stretches").alias("n_spans"),
+        F.sha2(F.col("cleaned.kept"), 256).alias("kept_sha256"),
+    )
