@@ -148,7 +148,8 @@ def _compare(fragments: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Repeated stretches of each text: doc_id, body and ``spans``, an array of (start, end) in bytes."""
     found = pin(_occurrences(texts))
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored before it is joined, so that Spark can split the rows of a frequent anchor among tasks.
+    again = pin(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     repeated = pin(found.join(again, "anchor"))
     kinds = pin(
         repeated.groupBy("anchor", "fragment").agg(

@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableveil.session import pin
+
 VERSION = b"WARC/1.1"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Keeps a file small enough to be read as one value.
@@ -92,8 +94,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     named = pages.select(
         F.col("page_id").cast("long"), "url", "html", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("sha1")
     )
-    # Only payloads that occur more than once need a keeper.
-    keepers = named.groupBy("sha1").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
+    # Only payloads that occur more than once need a keeper.  The list is stored before it is joined, so that Spark
+    # can split the pages of a frequent payload among tasks.
+    keepers = pin(named.groupBy("sha1").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).where("n > 1"))
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("keeper")), F.col("keeper"))
     records = named.join(keepers.drop("n"), "sha1", "left").select(
         _members(F.col("page_id"), F.col("url"), F.col("html"), refers_to, date).cast("string").alias("value")
