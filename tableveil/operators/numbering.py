@@ -37,8 +37,9 @@ class Numbered:
     sums: dict | None = None
 
 
-# Upper bound on range partitions (the offsets table has one row per partition).
-MAX_RANGE_PARTITIONS = 1_000_000
+# Upper bound on range partitions: beyond it partitions grow (100 TB gives 1 GB each) and sorting spills,
+# which costs less than tracking ever more shuffle blocks.
+MAX_RANGE_PARTITIONS = 100_000
 # Up to this many partitions the offsets travel as a literal in the plan;
 # beyond it they are a broadcast table (bounded by the partition count).
 LITERAL_OFFSETS = 10_000
@@ -69,12 +70,9 @@ def range_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
-    try:
-        jvm = spark.sparkContext._jvm
-        target = int(jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory))
-        size = _scanned_bytes(df)
-    except Exception:
-        return base
+    jvm = spark.sparkContext._jvm
+    target = int(jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory))
+    size = _scanned_bytes(df)
     return int(max(base, min(-(-size // max(target, 1)), MAX_RANGE_PARTITIONS)))
 
 

@@ -1,6 +1,6 @@
 """Checks of a release against its input, computed from original and released values side by side.
 
-All audits read ``Release.paired`` (row id, original columns, released
+All audits read pairs as in ``Release.paired`` (row id, original columns, released
 columns suffixed ``__released``), which comes from the same pinned row ids as
 the written tables, so no join of the two tables is needed.
 """
@@ -32,6 +32,20 @@ def _orig(c: str) -> Column:
     return F.col(f"`{c}`")
 
 
+def with_written(paired: DataFrame, written: DataFrame) -> DataFrame:
+    """Replace the released values in ``paired`` by those of the written release, row by row.
+
+    Rows that the written release lacks have no released values, so an audit
+    sees what was stored, not what should have been.
+    """
+    originals = paired.select(*(f"`{c}`" for c in paired.columns if not c.endswith(RELEASED)))
+    released = written.select(
+        F.col("row_id").alias("__tv_written_row"),
+        *(F.col(f"`{c}`").alias(c + RELEASED) for c in written.columns if c + RELEASED in paired.columns),
+    )
+    return originals.join(released, F.col("row_id") == F.col("__tv_written_row"), "left").drop("__tv_written_row")
+
+
 def shift_audit(paired: DataFrame, lo: int, hi: int, first: str, dates: list[str], instants: list[str]) -> DataFrame:
     """Per row: the offset of ``first``, whether every other shifted column moved by it, and the bounds."""
     offset = F.datediff(_rel(first), _orig(first))

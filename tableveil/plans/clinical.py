@@ -20,13 +20,13 @@ from tableveil.functions.draws import day_offset as _day_offset
 from tableveil.functions.draws import uniform_draw
 from tableveil.functions.rules import shift_value
 from tableveil.operators.current_state import current_rows
-from tableveil.operators.linked import keyed_offset, shared_dictionary
+from tableveil.operators.linked import keyed_offset, shared_dictionary, stored_dictionary
 from tableveil.operators.pseudonymize import lookup
 from tableveil.plans import audits, linked_release, privacy, profiling, suggest, upsert
 from tableveil.plans.job import load_policy, run_all_policies, run_policy, validation_report
 from tableveil.plans.policy import POLICY_TABLE_SCHEMA, Policy, check_policy, plan_rows, validate_policy
 from tableveil.plans.release import Rules, apply_rules, number_input, release_table
-from tableveil.session import drop_pins, fresh_folder, pin_mark, pins_since
+from tableveil.session import fresh_folder, job_folder, pins_of_run
 from tableveil.sinks import write_csv, write_table
 from tableveil.sources import csv_intake
 from tableveil.streaming import intake, observations, runner
@@ -251,10 +251,9 @@ def policy_job_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = clinical_catalog(spark, tables_dir, "rerun")
     policy = load_policy(catalog, POLICIES, 101)
     validate_policy(policy, catalog.schema_of)
-    mark = pin_mark()
-    first = release_table(catalog.read(policy.table_name_input), policy, seed=DEMO_SEED, order_by="all")
-    write_table(first.mapping, policy.mapping_name, catalog)  # the run stops here
-    drop_pins(spark, pins_since(mark))
+    with pins_of_run(spark):
+        first = release_table(catalog.read(policy.table_name_input), policy, seed=DEMO_SEED, order_by="all")
+        write_table(first.mapping, policy.mapping_name, catalog)  # the run stops here
     run_policy(catalog, policy, seed=DEMO_SEED, order_by="all")
     run_policy(catalog, policy, seed=DEMO_SEED, order_by="all")
     return catalog.read(policy.output_name)
@@ -300,9 +299,14 @@ def write_output_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _release_101(spark, tables_dir, label):
-    """Run policy 101 (writing release and mapping) and keep the in-memory release."""
+    """Run policy 101, writing release and mapping."""
+    return run_stored_policy(spark, tables_dir, 101, label)
+
+
+def _audited_101(spark, tables_dir, label):
+    """Run policy 101; return it with the written release beside the originals it came from."""
     catalog, policy, result = run_stored_policy(spark, tables_dir, 101, label, keep_pins=True)
-    return catalog, policy, result.release
+    return policy, audits.with_written(result.release.paired, catalog.read(policy.output_name))
 
 
 def _quasi_identifiers() -> dict:
@@ -325,29 +329,29 @@ def k_anonymity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, policy, rel = _release_101(spark, tables_dir, "shift-audit")
+    policy, paired = _audited_101(spark, tables_dir, "shift-audit")
     lo, hi = policy.bounds
-    return audits.shift_audit(rel.paired, lo, hi, "admission_date", ["discharge_date"], ["registered_at"])
+    return audits.shift_audit(paired, lo, hi, "admission_date", ["discharge_date"], ["registered_at"])
 
 
 def bucket_error_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, policy, rel = _release_101(spark, tables_dir, "bucket-audit")
-    return audits.bucket_error_audit(rel.paired, policy.buckets)
+    policy, paired = _audited_101(spark, tables_dir, "bucket-audit")
+    return audits.bucket_error_audit(paired, policy.buckets)
 
 
 def masking_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, policy, rel = _release_101(spark, tables_dir, "mask-audit")
-    return audits.masking_consistency(rel.paired, policy.masked)
+    policy, paired = _audited_101(spark, tables_dir, "mask-audit")
+    return audits.masking_consistency(paired, policy.masked)
 
 
 def release_utility_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, rel = _release_101(spark, tables_dir, "utility")
-    return audits.utility_report(rel.paired, ["age", "cost_encounter", "admission_date", "discharge_date"])
+    policy, paired = _audited_101(spark, tables_dir, "utility")
+    return audits.utility_report(paired, ["age", "cost_encounter", "admission_date", "discharge_date"])
 
 
 def date_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, policy, rel = _release_101(spark, tables_dir, "date-leak")
-    return audits.date_leak(rel.paired, policy.shifted, ["last_updated_date"])
+    policy, paired = _audited_101(spark, tables_dir, "date-leak")
+    return audits.date_leak(paired, policy.shifted, ["last_updated_date"])
 
 
 def reidentify_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -593,34 +597,37 @@ def csv_intake_deidentify(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _feed(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    catalog = TableCatalog(spark, {"clinical": tables_dir})
+    name = f"clinical.{table}"
+    return observations.read_table_feed(spark, catalog.path_of(name), catalog.read(name).schema)
+
+
 def stream_dedupe_resent_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vitals feed streamed with resent copies dropped; the appended output read back."""
     runner.prefer_rocksdb(spark)
-    schema = read_clinical(spark, tables_dir, "observations").schema
-    feed = observations.read_feed(spark, tables_dir, "observations.parquet", schema)
-    root = fresh_folder(spark, "stream-dedupe")
+    feed = _feed(spark, tables_dir, "observations")
+    root = job_folder(spark, "stream-dedupe", tables_dir)
     runner.run_to_folder(observations.drop_resent(feed), f"{root}/out", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/out")
 
 
 def stream_deidentify_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vitals feed de-identified as it arrives, with dictionaries fixed before the start."""
-    patients = shared_dictionary([read_clinical(spark, tables_dir, "patients")], "patient_id")
-    encounters = shared_dictionary([read_clinical(spark, tables_dir, "encounters")], "encounter_id")
-    schema = read_clinical(spark, tables_dir, "observations").schema
-    feed = observations.read_feed(spark, tables_dir, "observations.parquet", schema)
+    root = job_folder(spark, "stream-deid", tables_dir)
+    patients = stored_dictionary(f"{root}/patients", read_clinical(spark, tables_dir, "patients"), "patient_id")
+    encounters = stored_dictionary(f"{root}/encounters", read_clinical(spark, tables_dir, "encounters"), "encounter_id")
+    feed = _feed(spark, tables_dir, "observations")
     released = observations.deidentify_observations(feed, patients, encounters, seed=DEMO_SEED)
-    root = fresh_folder(spark, "stream-deid")
     runner.run_to_folder(released, f"{root}/out", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/out")
 
 
 def stream_intake_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines streamed into typed intake rows and a quarantine; the quarantine read back."""
-    schema = read_clinical(spark, tables_dir, "intake_lines").schema
-    lines = observations.read_feed(spark, tables_dir, "intake_lines.parquet", schema)
+    lines = _feed(spark, tables_dir, "intake_lines")
     good, bad = intake.split_stream(lines)
-    root = fresh_folder(spark, "stream-intake")
+    root = job_folder(spark, "stream-intake", tables_dir)
     runner.run_to_folder(good, f"{root}/intake", f"{root}/_checkpoint_intake")
     runner.run_to_folder(bad, f"{root}/quarantine", f"{root}/_checkpoint_quarantine")
     return spark.read.parquet(f"{root}/quarantine")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tableveil.plans.policy import Policy, PolicyError, check_policy, validate_policy
 from tableveil.plans.release import Release, release_table
-from tableveil.session import drop_pins, pin_mark, pins_since
+from tableveil.session import pins_of_run
 from tableveil.sinks import write_table
 from tableveil.sources.tables import TableCatalog
 
@@ -36,6 +36,23 @@ def load_policy(catalog: TableCatalog, policy_table: str, policy_id: int | None
     return Policy.from_table(catalog.read(policy_table), policy_id)
 
 
+def refuse_shared_target(catalog: TableCatalog, policy: Policy) -> None:
+    """Refuse a policy whose input, output and mapping are not stored in three different places.
+
+    Names are resolved first: two spellings of a table, or a table and a path,
+    may mean the same folder, and writing one would destroy the other.
+    """
+    places = {
+        "input": catalog.stored_at(policy.table_name_input),
+        "output": catalog.stored_at(policy.output_name, written=True),
+        "mapping": catalog.stored_at(policy.mapping_name, written=True),
+    }
+    for a, b in (("input", "output"), ("input", "mapping"), ("output", "mapping")):
+        one, other = f"{places[a]}/", f"{places[b]}/"
+        if one.startswith(other) or other.startswith(one):
+            raise PolicyError("same_table", f"{a} and {b} are stored in the same place, {places[a]}")
+
+
 def run_policy(
     catalog: TableCatalog,
     policy: Policy,
@@ -54,17 +71,17 @@ def run_policy(
     unless ``keep_pins`` is set (for audits that read ``release.paired``).
     """
     validate_policy(policy, catalog.schema_of)
+    refuse_shared_target(catalog, policy)
     df = catalog.read(policy.table_name_input)
-    mark = pin_mark()
-    rel = release_table(df, policy, seed=seed, order_by=order_by)
-    mapping_rows = None
-    if rel.mapping is not None:
-        write_table(rel.mapping, policy.mapping_name, catalog)
-        mapping_rows = rel.rows * len(rel.dictionaries)
-    write_table(rel.output, policy.output_name, catalog, sort_by="row_id" if sort_output else None)
+    with pins_of_run(catalog.spark, keep=keep_pins):
+        rel = release_table(df, policy, seed=seed, order_by=order_by)
+        mapping_rows = None
+        if rel.mapping is not None:
+            write_table(rel.mapping, policy.mapping_name, catalog)
+            mapping_rows = rel.rows * len(rel.dictionaries)
+        write_table(rel.output, policy.output_name, catalog, sort_by="row_id" if sort_output else None)
     rows = rel.rows
     if not keep_pins:
-        drop_pins(catalog.spark, pins_since(mark))
         rel = None
     return JobResult(
         policy_id=policy.policy_id,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tableveil.operators.linked import shared_dictionary
 from tableveil.plans.release import Rules, apply_rules, number_input
+from tableveil.session import pin
 from tableveil.sinks import write_table
 from tableveil.sources.tables import TableCatalog
 
@@ -73,16 +74,19 @@ def release_together(
         VISIT: shared_dictionary(with_visit, VISIT, keep_null=True),
     }
     # One patient per visit (pre-aggregated, one row per visit).
-    owner = frames[visits_table].groupBy(VISIT).agg(F.max(PATIENT).alias(_OWNER))
+    # Stored before it is joined, so that Spark can split the rows of a frequent visit among tasks.
+    owner = pin(frames[visits_table].groupBy(VISIT).agg(F.max(PATIENT).alias(_OWNER)))
     status = []
     for name, df in frames.items():
         r = copy.deepcopy(rules[name])
         n = number_input(df, "all")
         numbered = n.df
-        if PATIENT in df.columns:
-            numbered = numbered.withColumn(_OWNER, F.col(PATIENT))
-        elif VISIT in df.columns:
-            numbered = numbered.join(owner, VISIT, "left").select(*n.df.columns, _OWNER)
+        own = F.col(PATIENT) if PATIENT in df.columns else F.lit(None).cast("long")
+        if VISIT in df.columns:
+            # A row without a patient belongs to its visit's patient.
+            numbered = numbered.join(owner, VISIT, "left").select(*n.df.columns, F.coalesce(own, F.col(_OWNER)).alias(_OWNER))
+        elif PATIENT in df.columns:
+            numbered = numbered.withColumn(_OWNER, own)
         else:
             numbered = numbered.withColumn(_OWNER, F.lit(None).cast("long"))
         visit = F.col(VISIT) if VISIT in df.columns else F.lit(None).cast("string")

@@ -244,11 +244,33 @@ def check_policy(
     return None
 
 
+def _culprits(policy: Policy, schema_of: Callable[[str], T.StructType | None], reason: str) -> list[str]:
+    """The columns, names or values that a refusal is about."""
+    buckets = list(policy.columns_bucketed or [])
+    columns, widths = buckets[::2], buckets[1::2]
+    listed = policy.masked + policy.shifted + policy.removed + columns
+    schema = schema_of(policy.table_name_input) if reason not in ("no_input", "missing_table") else None
+    types = {f.name: f.dataType for f in schema.fields} if schema else {}
+    found = {
+        "missing_table": [policy.table_name_input],
+        "bounds": ["scale_date_movement", policy.scale_date_movement],
+        "odd_buckets": ["columns_bucketed", buckets],
+        "width": [f"{c}: {w}" for c, w in zip(columns, widths) if w is None or not _INTEGER.match(w.strip()) or int(w) == 0],
+        "listed_twice": sorted({str(c) for c in listed if listed.count(c) > 1}),
+        "unknown_column": [c for c in listed if c not in types],
+        "not_temporal": [c for c in policy.shifted if c in types and not is_temporal(types[c])],
+        "not_numeric": [c for c in columns if c in types and not is_numeric(types[c])],
+        "not_orderable": [c for c in policy.masked if c in types and not is_masked_type_ok(types[c])],
+        "same_table": [policy.table_name_input, policy.output_name, policy.mapping_name],
+    }.get(reason, [])
+    return [f"({', '.join(map(str, found))})"] if found else []
+
+
 def validate_policy(policy: Policy, schema_of: Callable[[str], T.StructType | None]) -> T.StructType:
     """Raise ``PolicyError`` for a refused policy; return the input schema otherwise."""
     reason = check_policy(policy, schema_of)
     if reason is not None:
-        raise PolicyError(reason, f"policy {policy.policy_id or ''} refused".strip())
+        raise PolicyError(reason, " ".join(["policy", str(policy.policy_id or ""), "refused", *_culprits(policy, schema_of, reason)]))
     schema = schema_of(policy.table_name_input)
     if any(f.name.lower() == "row_id" for f in schema.fields):
         raise PolicyError("row_id", "the input already has a row_id column")

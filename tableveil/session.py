@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,37 +54,44 @@ def pin(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     except AnalysisException:
         return df.checkpoint(eager=True)
-    _PINNED.append(path)
+    if (made := _RUN.get()) is not None:
+        made.append(path)
     # The schema is known, so reading back needs no footer-inference job.
     return spark.read.schema(df.schema).parquet(path)
 
 
-# Folders written by ``pin`` in this process, oldest first.
-_PINNED: list[str] = []
+# The list that collects the folders pinned by the run that is under way in this thread, if any.
+_RUN: ContextVar[list[str] | None] = ContextVar("pins_of_run", default=None)
 
 
-def pins_since(mark: int) -> list[str]:
-    """Folders pinned after ``mark`` (a value of ``pin_mark()``)."""
-    return list(_PINNED[mark:])
+@contextmanager
+def pins_of_run(spark: SparkSession, keep: bool = False) -> Iterator[None]:
+    """Delete the copies that ``pin`` makes inside this block when it ends, also after a failure.
 
+    They hold raw input values.  Only folders made inside the block by this
+    thread are touched, so runs side by side do not disturb each other.  With
+    ``keep`` they stay if the block succeeds.
+    """
+    made: list[str] = []
+    token = _RUN.set(made)
+    failed = True
+    try:
+        yield
+        failed = False
+    finally:
+        _RUN.reset(token)
+        if failed or not keep:
+            for path in made:
+                filesystem(spark, path).delete(hadoop_path(spark, path), True)
 
-def pin_mark() -> int:
-    return len(_PINNED)
 
+def hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
-def drop_pins(spark: SparkSession, paths: list[str]) -> None:
-    """Delete pinned copies this process wrote (they hold raw input values).
 
-    Only folders created by ``pin`` are accepted; nothing else is removed.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for path in paths:
-        if path not in _PINNED:
-            raise ValueError(f"not a pinned folder of this process: {path}")
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(conf).delete(p, True)
-        _PINNED.remove(path)
+def filesystem(spark: SparkSession, path: str):
+    """The file system, local or not, that a path lies in."""
+    return hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def workspace(spark: SparkSession) -> str:
@@ -99,3 +110,8 @@ def workspace(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the workspace for one run of one job."""
     return f"{workspace(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, label: str, source: str) -> str:
+    """The folder under the workspace that belongs to one job on one source, the same on every run."""
+    return f"{workspace(spark)}/{label}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"

@@ -2,11 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tableveil.session import filesystem, hadoop_path
 from tableveil.sources.tables import TableCatalog
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder beside ``path``, and put it in place once it is complete.
+
+    A write that stops midway leaves what was there untouched.  The folder that
+    is replaced is kept beside the new one, named ``<path>-previous-<id>``, for
+    its owner to remove.
+    """
+    path, mark = path.rstrip("/"), uuid.uuid4().hex[:12]
+    fs = filesystem(spark, path)
+    new, target = hadoop_path(spark, f"{path}-writing-{mark}"), hadoop_path(spark, path)
+    try:
+        write(str(new.toString()))
+        if fs.exists(target) and not fs.rename(target, hadoop_path(spark, f"{path}-previous-{mark}")):
+            raise OSError(f"cannot replace {path}")
+        if not fs.rename(new, target):
+            raise OSError(f"cannot put the new table in place: {path}")
+    except BaseException:
+        fs.delete(new, True)
+        raise
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -25,12 +50,17 @@ def write_table(
     out = df
     if sort_by is not None:
         out = out.orderBy(sort_by)
+    path = catalog.write_path(name)
+    if path is not None and not only_touched_partitions:
+        writer = out.write if partition_by is None else out.write.partitionBy(partition_by)
+        replace_folder(catalog.spark, path, writer.parquet)
+        catalog.forget(name)
+        return path
     writer = out.write.mode("overwrite")
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
         if only_touched_partitions:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-    path = catalog.write_path(name)
     catalog.forget(name)
     if path is None:
         writer.format("parquet").saveAsTable(name)
@@ -40,8 +70,10 @@ def write_table(
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write a headed CSV folder, replacing it; NULLs become empty fields."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    """Write a headed CSV folder, replacing it; NULLs become empty fields, times keep their microseconds."""
+    writer = df.write.option("header", True).option("nullValue", "")
+    writer = writer.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    replace_folder(df.sparkSession, path, writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv)
     return path
 
 

@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tableveil.session import filesystem, hadoop_path
+
 
 @dataclass
 class TableCatalog:
@@ -28,6 +30,7 @@ class TableCatalog:
     namespaces: dict[str, str] = field(default_factory=dict)
     write_root: str | None = None
     _reads: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _paths: dict[str, str] = field(default_factory=dict, repr=False)
 
     def _split(self, name: str) -> tuple[str, str] | None:
         name = name.strip()
@@ -80,6 +83,7 @@ class TableCatalog:
             except AnalysisException:
                 continue
             self._reads[key] = df
+            self._paths[key] = path
             return df
         if self._split(name) is None and "/" not in name:
             return self.spark.table(name)
@@ -94,6 +98,23 @@ class TableCatalog:
         except (LookupError, AnalysisException):
             return None
 
+    def path_of(self, name: str) -> str | None:
+        """The path that ``read`` takes the table from, or None for Spark's catalog."""
+        self.read(name)
+        return self._paths.get(name.strip())
+
+    def stored_at(self, name: str, written: bool = False) -> str:
+        """Where a table is read from or, with ``written``, would be written to; one spelling for each place."""
+        path = self.write_path(name) if written else self.path_of(name)
+        if path is None:
+            if not self.spark.catalog.tableExists(name.strip()):
+                return f"table:{name.strip().lower()}"
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name.strip()}").where("col_name = 'Location'").first()
+            if described is None:
+                return f"table:{name.strip().lower()}"
+            path = described["data_type"]
+        return str(filesystem(self.spark, path).makeQualified(hadoop_path(self.spark, path)).toString())
+
     def exists(self, name: str) -> bool:
         return self.schema_of(name) is not None
 

@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from tableveil.functions.rules import bucket_value, shift_value
 from tableveil.operators.linked import keyed_offset
 from tableveil.operators.pseudonymize import Dictionary, lookup
+from tableveil.session import filesystem, hadoop_path
 
 
-def read_feed(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_table_feed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Stream a Parquet table, be it one file or a folder of part files."""
+    place = hadoop_path(spark, path)
+    if filesystem(spark, path).getFileStatus(place).isDirectory():
+        return read_feed(spark, path, "*.parquet", schema)
+    return read_feed(spark, str(place.getParent().toString()), str(place.getName()), schema)
+
+
+def read_feed(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files of ``folder`` matching ``file_glob`` in arrival order."""
     return (
         spark.readStream.schema(schema)
