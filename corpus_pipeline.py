@@ -33,8 +33,11 @@ def passing_rules(spark: SparkSession, documents: DataFrame, tables_dir: str) ->
 
 
 def good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier finds good."""
-    model = fit_quality_model(documents, _labels(spark, tables_dir))
+    """Documents that the quality classifier finds good.
+
+    It learns from the whole corpus, since earlier stages have taken most bad examples away.
+    """
+    model = fit_quality_model(spark.read.parquet(f"{tables_dir}/documents.parquet"), _labels(spark, tables_dir))
     return documents.where(quality_score(F.col("text"), model) >= LEAST_QUALITY)
 
 

@@ -90,7 +90,9 @@ def plan_sequences(counts: dict[int, int], size: int) -> Plan:
             for k in combination:
                 used[k, column] += 1
         histogram = np.array([left[k] if k < size else 0 for k in range(size + 1)], float)
-        repeats = non_negative_least_squares(used, histogram)
+        # A long piece left over costs more than a short one, which fits almost anywhere.
+        weight = (np.arange(size + 1) / size) ** 2
+        repeats = non_negative_least_squares(used * weight[:, None], histogram * weight)
         for column in np.argsort(-repeats, kind="stable"):
             use(full[column], int(repeats[column] + 1e-6))
 

@@ -257,6 +257,7 @@ def test_pipeline_on_awkward_and_empty_tables(spark, documents, tmp_path):
     for name, rows, marks in (("odd", documents, labels), ("empty", documents.limit(0), labels.limit(0))):
         folder = f"{tmp_path}/{name}"
         marks.write.parquet(f"{folder}/labels.parquet")
+        rows.write.parquet(f"{folder}/documents.parquet")
         result = rows
         for stage, apply in corpus_pipeline.STAGES:
             apply(spark, rows, folder).write.parquet(f"{folder}/{stage}")
