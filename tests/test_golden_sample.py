@@ -11,7 +11,7 @@ from tableveil.plans.release import release_table
 
 D = dt.date
 
-# Five made-up hospital encounters (the shape of the documented sample input).
+# The documented sample: five invented hospital encounters.
 SAMPLE = [
     (9182, "G902", 8712, D(2022, 12, 24), D(2023, 1, 1), D(2023, 1, 11), 175, "green", 11, 710.0),
     (5819, "Z981", 1234, D(2022, 11, 14), D(2022, 11, 15), D(2022, 11, 25), 1829, "blue", 72, 1098.0),
