@@ -161,7 +161,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     # One copy of each fragment is cut out of its text.
     cut = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
     fragments = pin(
-        needed.join(texts, (needed["doc_id"] == texts["doc_id"]) & (needed["body"] == texts["body"]))
+        needed.join(texts, needed["doc_id"].eqNullSafe(texts["doc_id"]) & (needed["body"] == texts["body"]))
         .select("anchor", "fragment", "kinds", cut.alias("bytes"))
         .dropDuplicates(["anchor", "fragment"])
     )

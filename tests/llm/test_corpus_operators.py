@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 from math import comb
 
 import numpy as np
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tableveil.llm import bpe, chat_format, warc
+from tableveil.llm import bpe, chat_format, near_duplicates, warc
 from tableveil.llm.components import connected_components
 from tableveil.llm.fingerprints import containment, distinct_shingles, merge_parts, resemblance, with_fingerprint
 from tableveil.llm.language_id import fit_profiles, language_of
@@ -161,6 +162,43 @@ def test_near_duplicates_equal_brute_force(spark, documents, texts):
     assert found == {(i, len(s), name[i]) for i, s in sets.items()} | {(None, 0, None)}
 
 
+def test_large_candidate_groups_lose_no_link(spark, monkeypatch):
+    """Copies that drift apart step by step, so that most are linked only through others."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 5)
+    r, rows = random.Random(8), []
+    for family in range(3):
+        text = prose(20 + family, 150).split()
+        for _ in range(25):
+            text[r.randrange(150)] = f"new{r.random()}"
+            text[r.randrange(150)] = f"new{r.random()}"
+            rows.append((len(rows), " ".join(text)))
+    sets = [shingles(t) for _, t in rows]
+    name = list(range(len(rows)))
+    for _ in rows:
+        for a, b in combinations(range(len(rows)), 2):
+            if name[a] != name[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                name[a] = name[b] = min(name[a], name[b])
+    for long_list in (500, 3):
+        monkeypatch.setattr(near_duplicates, "LONG_LIST", long_list)
+        found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), percent=90)
+        assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(name))
+
+
+def test_union_sketches_tell_likeness():
+    """Against Python sets: small sets exactly, large ones by what the sketch of their union shares."""
+    r = random.Random(4)
+    for _ in range(300):
+        pool = range(r.choice((20, 60, 400)))
+        a = set(r.sample(pool, r.randrange(1, len(pool))))
+        b = {v for v in a if r.random() < 0.9} | {r.choice(pool)}
+        kept = [sorted(s)[:32] for s in (a, b)]
+        filled = np.array([k + [2**63 - 1] * (32 - len(k)) for k in kept])
+        union = sorted(a | b)[:32]
+        shared = len(a & b & set(union))
+        near = 100 * shared >= 85 * len(union) if len(union) < 32 else shared >= near_duplicates.shared_values(85)
+        assert bool(near_duplicates.resembling(filled, np.array([len(k) for k in kept]), 85)) == near
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
