@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from tableveil.llm.components import connected_components
 from tableveil.llm.fingerprints import with_shingles
+from tableveil.llm.lookup import likely_rows
 from tableveil.session import pin
 
 SKETCH = 32
@@ -183,7 +184,9 @@ def _compared(documents: DataFrame, placed: DataFrame, percent: int) -> DataFram
         F.sequence(F.lit(0), F.col("meets") - 1),
         lambda b: F.struct(F.least("own", b).alias("first"), F.greatest("own", b).alias("second")),
     )
-    sets = with_shingles(documents.join(placed, documents["doc_id"] == placed["rep"]), F.col("text"))
+    placed = pin(placed)
+    texts = likely_rows(documents, "doc_id", placed, "rep").join(placed, F.col("doc_id") == F.col("rep"))
+    sets = with_shingles(texts, F.col("text"))
     dealt = sets.select("grouped", "rep", "shingles", F.explode(pairs).alias("pair")).select("*", "pair.*").drop("pair")
 
     def verify(group: pa.Table) -> pa.Table:

@@ -19,6 +19,7 @@ from tableveil.llm import bpe, chat_format, near_duplicates, warc
 from tableveil.llm.components import connected_components
 from tableveil.llm.fingerprints import containment, distinct_shingles, merge_parts, resemblance, with_fingerprint
 from tableveil.llm.language_id import fit_profiles, language_of
+from tableveil.llm.lookup import likely_rows
 from tableveil.llm.near_duplicates import near_duplicate_components
 from tableveil.llm.packing import SEQUENCE, pack_documents, plan_sequences
 from tableveil.llm.quality_classifier import fit_quality_model, quality_score
@@ -199,6 +200,13 @@ def test_union_sketches_tell_likeness():
         assert bool(near_duplicates.resembling(filled, np.array([len(k) for k in kept]), 85)) == near
 
 
+def test_likely_rows_hold_all_wanted_ones(spark):
+    wanted = spark.range(0, 100_000, 10).withColumnRenamed("id", "wanted")
+    found = {r.id for r in likely_rows(spark.range(-5, 100_000), "id", wanted, "wanted").collect()}
+    assert set(range(0, 100_000, 10)) <= found and len(found) < 10_100
+    assert likely_rows(spark.range(9), "id", wanted.limit(0), "wanted").count() == 0
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
