@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableveil.llm.lookup import likely_rows
 from tableveil.llm.suffix_array import repeated_starts
 from tableveil.session import pin
 
@@ -157,11 +158,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         )
     )
     different = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    needed = kinds.join(different, "anchor").select("anchor", "fragment", "kinds", "example.*")
+    needed = pin(kinds.join(different, "anchor").select("anchor", "fragment", "kinds", "example.*"))
     # One copy of each fragment is cut out of its text.
     cut = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
+    sources = likely_rows(texts, "body", needed, "body")
     fragments = pin(
-        needed.join(texts, needed["doc_id"].eqNullSafe(texts["doc_id"]) & (needed["body"] == texts["body"]))
+        needed.join(sources, needed["doc_id"].eqNullSafe(sources["doc_id"]) & (needed["body"] == sources["body"]))
         .select("anchor", "fragment", "kinds", cut.alias("bytes"))
         .dropDuplicates(["anchor", "fragment"])
     )
