@@ -22,6 +22,13 @@ def is_masked_type_ok(dt: T.DataType) -> bool:
     return not isinstance(dt, (T.ArrayType, T.StructType, T.MapType, T.VariantType))
 
 
+def holds_map(dt: T.DataType) -> bool:
+    """Whether values of this type are maps or contain some, which Spark can neither sort nor hash."""
+    if isinstance(dt, T.StructType):
+        return any(holds_map(f.dataType) for f in dt.fields)
+    return isinstance(dt, T.MapType) or (isinstance(dt, T.ArrayType) and holds_map(dt.elementType))
+
+
 def released_type(dt: T.DataType, rule: str) -> T.DataType:
     """Type of a column after ``rule`` ('mask', 'shift', 'remove', 'bucket' or 'none')."""
     if rule == "mask":

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableveil.functions.types import holds_map
 from tableveil.session import pin
 
 _MID = "__tv_mid"
@@ -83,6 +84,15 @@ def _reads_shuffle_output(df: DataFrame) -> bool:
         return True
 
 
+def _sortable(df: DataFrame, name: str) -> Column:
+    """The column, or the JSON text of one that holds maps."""
+    column = F.col(f"`{name}`")
+    if not holds_map(df.schema[name].dataType):
+        return column
+    text = F.to_json(F.struct(column.alias("value")), {"ignoreNullFields": "false"})
+    return F.when(column.isNotNull(), text)
+
+
 def _with_tie_break(df: DataFrame) -> DataFrame:
     """Add a per-row position that is the same in every attempt of a task.
 
@@ -92,7 +102,7 @@ def _with_tie_break(df: DataFrame) -> DataFrame:
     rows that still tie are identical and may take each other's positions.
     """
     if _reads_shuffle_output(df):
-        content = [F.col(f"`{c}`") for c in df.columns]
+        content = [_sortable(df, c) for c in df.columns]
         df = df.sortWithinPartitions(F.xxhash64(*content), *content)
     return df.withColumn(_TIE, F.monotonically_increasing_id())
 
@@ -102,10 +112,11 @@ def order_columns(df: DataFrame, columns: list[str] | None = None) -> list[Colum
 
     Spark's ordering is the one the release promises: strings by code point
     (UTF-8 bytes), -0.0 equal to 0.0, NaN above every number, arrays element by
-    element with a prefix first.
+    element with a prefix first.  Columns that hold maps are ordered by their
+    JSON text.
     """
     names = df.columns if columns is None else columns
-    return [F.col(f"`{c}`").asc_nulls_first() for c in names]
+    return [_sortable(df, c).asc_nulls_first() for c in names]
 
 
 def number_rows(

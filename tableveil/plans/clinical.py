@@ -67,9 +67,12 @@ def read_clinical(spark: SparkSession, tables_dir: str, table: str) -> DataFrame
     return TableCatalog(spark, {"clinical": tables_dir}).read(f"clinical.{table}")
 
 
-def numbered(spark: SparkSession, tables_dir: str, table: str):
-    """The table numbered 1..N in ascending order of all its columns (NULL first), pinned."""
-    return number_input(read_clinical(spark, tables_dir, table), "all")
+def numbered(spark: SparkSession, tables_dir: str, table: str, keep: list[str] | None = None):
+    """The table numbered 1..N in ascending order of all its columns (NULL first), pinned.
+
+    ``keep`` names the columns that are needed later; the others only order the rows.
+    """
+    return number_input(read_clinical(spark, tables_dir, table), "all", keep=keep)
 
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +96,7 @@ def row_numbering_any_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One offset per numbered encounter row, bounds [20, -5], seed 'demo'."""
-    ids = row_numbering_any_order(spark, tables_dir).select("row_id")
+    ids = number_input(read_clinical(spark, tables_dir, "encounters"), None, keep=[]).df
     return ids.select("row_id", _day_offset(uniform_draw(DEMO_SEED, F.col("row_id")), 20, -5).alias("offset_days"))
 
 
@@ -102,8 +105,10 @@ def day_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _apply(spark, tables_dir, table, rules: Rules, seed=DEMO_SEED):
-    n = numbered(spark, tables_dir, table)
+def _apply(spark, tables_dir, table, rules: Rules, seed=DEMO_SEED, whole=False):
+    """Apply rules to a numbered table; the columns that no rule names are left out unless ``whole``."""
+    named = [*rules.masked, *rules.shifted, *rules.removed, *(c for c, _ in rules.buckets)]
+    n = numbered(spark, tables_dir, table, keep=None if whole else named)
     return apply_rules(n.df, rules, seed=seed, rows=n.count)
 
 
@@ -159,7 +164,7 @@ def shift_dates_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suppress_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = Rules(removed=["race", "discharge_note", "diagnosis_codes"])
-    return _apply(spark, tables_dir, "encounters", rules).output
+    return _apply(spark, tables_dir, "encounters", rules, whole=True).output
 
 
 def bucket_integer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,7 +465,7 @@ def consistent_patient_pseudonyms(spark: SparkSession, tables_dir: str) -> DataF
     )
     parts = []
     for t in tables:
-        n = number_input(frames[t], "all", id_col="src_row_id").df
+        n = number_input(frames[t], "all", id_col="src_row_id", keep=["patient_id"]).df
         keyed = lookup(n, dictionary, "patient_id", "patient_key", salt_key=F.xxhash64("src_row_id"))
         parts.append(keyed.select(F.lit(t).alias("source"), "src_row_id", "patient_key"))
     return reduce(DataFrame.unionByName, parts)
@@ -468,23 +473,24 @@ def consistent_patient_pseudonyms(spark: SparkSession, tables_dir: str) -> DataF
 
 def per_patient_date_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All dates of one patient moved by the patient's offset; rows without a patient by their own."""
-    n = numbered(spark, tables_dir, "encounters").df
+    cols = ["admission_date", "discharge_date", "last_updated_date", "registered_at"]
+    n = numbered(spark, tables_dir, "encounters", keep=["patient_id", *cols]).df
     d = keyed_offset(DEMO_SEED, "patient", F.col("patient_id"), -30, 30, fallback=F.col("row_id"))
     types = {f.name: f.dataType for f in n.schema.fields}
-    cols = ["admission_date", "discharge_date", "last_updated_date", "registered_at"]
     return n.select("row_id", "patient_id", *[shift_value(F.col(c), types[c], d).alias(c) for c in cols])
 
 
 def encounter_family_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One offset per visit for the stay, its charge lines and its observations."""
     first_day = {
-        "encounters": lambda df: F.col("admission_date"),
-        "charge_lines": lambda df: F.to_date(F.col("service_at")),
-        "observations": lambda df: audits.utc_date(F.col("observed_at")),
+        "encounters": ("admission_date", F.col("admission_date")),
+        "charge_lines": ("service_at", F.to_date("service_at")),
+        "observations": ("observed_at", audits.utc_date(F.col("observed_at"))),
     }
     parts = []
-    for t, day in first_day.items():
-        n = number_input(read_clinical(spark, tables_dir, t), "all", id_col="src_row_id").df
+    for t, (source, day) in first_day.items():
+        keep = ["encounter_id", source]
+        n = number_input(read_clinical(spark, tables_dir, t), "all", id_col="src_row_id", keep=keep).df
         d = keyed_offset(DEMO_SEED, "encounter", F.col("encounter_id"), -15, 15)
         parts.append(
             n.select(
@@ -492,7 +498,7 @@ def encounter_family_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "src_row_id",
                 "encounter_id",
                 d.alias("offset_days"),
-                F.date_add(day(n), d).alias("shifted_day"),
+                F.date_add(day, d).alias("shifted_day"),
             )
         )
     return reduce(DataFrame.unionByName, parts)

@@ -50,15 +50,22 @@ def _new_entries(values: DataFrame, column: str, known: DataFrame) -> DataFrame:
     )
 
 
-def _text_dictionary(entries: DataFrame, column: str) -> Dictionary:
-    """Stored entries of one column as a lookup table keyed by value text."""
-    values = entries.where(F.col("column_name") == column).select(
-        F.col("original_value").alias(VALUE), F.col("de_id_value").cast("long").alias(ID), F.lit(1).alias(COUNT)
+def _text_dictionary(entries: DataFrame, column: str, rows: DataFrame, text: str) -> Dictionary:
+    """Stored entries of the values that ``rows[text]`` has, with how many rows have each."""
+    counts = rows.groupBy(F.col(text).alias(VALUE)).agg(F.count(F.lit(1)).alias(COUNT))
+    stored = entries.where(F.col("column_name") == column).select(
+        F.col("original_value").alias("__tv_stored"), F.col("de_id_value").cast("long").alias(ID)
+    )
+    pinned = pin(counts.join(stored, F.col(VALUE).eqNullSafe(F.col("__tv_stored"))).select(VALUE, ID, COUNT))
+    totals = pinned.agg(
+        F.count(F.lit(1)).alias("size"),
+        F.coalesce(F.sum(COUNT), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.octet_length(VALUE)), F.lit(0)).alias("bytes"),
+        F.count_if(F.col(VALUE).isNull()).alias("nulls"),
+    ).first()
+    return Dictionary(
+        column, pinned, totals["size"], totals["rows"], totals["bytes"] + 16 * totals["size"], totals["nulls"] > 0
     )
-    pinned = pin(values)
-    size = pinned.count()
-    has_null = pinned.where(F.col(VALUE).isNull()).limit(1).count() > 0
-    return Dictionary(column, pinned, size, size, size * 64, has_null)
 
 
 def _released(rows: DataFrame, entries: DataFrame, key: str, masked: list[str], keep: list[str], names: dict) -> DataFrame:
@@ -68,7 +75,7 @@ def _released(rows: DataFrame, entries: DataFrame, key: str, masked: list[str],
     for c in masked:
         text = f"__tv_text_{c}"
         out = out.withColumn(text, as_text(F.col(c), types[c]))
-        d = _text_dictionary(entries, c)
+        d = _text_dictionary(entries, c, rows.select(as_text(F.col(c), types[c]).alias(text)), text)
         if d.has_null:
             null_id = d.values.where(F.col(VALUE).isNull()).first()[ID]
             out = lookup(out.where(F.col(text).isNotNull()), d, text, names[c]).unionByName(
@@ -94,7 +101,7 @@ def merge_batch(
     """Merge ``batch`` into the stored release and mapping (both created when absent)."""
     spark = batch.sparkSession
     if catalog.exists(mapping_name):
-        known = pin(catalog.read(mapping_name))
+        known = catalog.read(mapping_name)
     else:
         known = spark.createDataFrame([], "column_name string, original_value string, de_id_value string")
     fresh = [_new_entries(batch, c, known) for c in masked]

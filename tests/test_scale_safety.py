@@ -161,3 +161,23 @@ def test_range_partitions_ignore_join_products_and_unknown_sizes(spark):
     joined = lines.join(orders, lines.l_orderkey == orders.o_orderkey)
     assert range_partitions(joined) == base
     assert range_partitions(spark.createDataFrame([(1,)], "x int")) == base
+
+
+def test_rows_with_map_columns_are_numbered_in_order(spark):
+    rows = [(1, {"b": 1}), (1, None), (0, {"z": None}), (1, {"a": 2}), (1, {"a": 2})]
+    for df in (spark.createDataFrame(rows, "k int, m map<string,int>"), spark.createDataFrame(rows, "k int, m map<string,int>").repartition(3)):
+        got = number_input(df, "all").df.orderBy("row_id").collect()
+        assert [r.row_id for r in got] == [1, 2, 3, 4, 5]
+        assert [(r.k, r.m) for r in got] == [(0, {"z": None}), (1, None), (1, {"a": 2}), (1, {"a": 2}), (1, {"b": 1})]
+
+
+def test_stored_entries_carry_the_rows_of_a_batch(spark):
+    from tableveil.operators.pseudonymize import COUNT, ID, VALUE
+    from tableveil.plans.upsert import _text_dictionary
+
+    stored = [("v", "hot", "3"), ("v", None, "1"), ("v", "rare", "2"), ("v", "absent", "4"), ("w", "hot", "9")]
+    entries = spark.createDataFrame(stored, "column_name string, original_value string, de_id_value string")
+    batch = spark.createDataFrame([("hot",)] * 30 + [("rare",), (None,), (None,)], "t string")
+    found = _text_dictionary(entries, "v", batch, "t")
+    assert {(r[VALUE], r[ID], r[COUNT]) for r in found.values.collect()} == {("hot", 3, 30), ("rare", 2, 1), (None, 1, 2)}
+    assert (found.size, found.rows, found.has_null) == (3, 33, True)
