@@ -282,7 +282,7 @@ def write_output_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suppressed patients written twice to one target; the target holds them once."""
     catalog = clinical_catalog(spark, tables_dir, "replace")
     rules = Rules(removed=["given_name", "family_name", "phone", "email", "national_id"])
-    out = _apply(spark, tables_dir, "patients", rules).output
+    out = _apply(spark, tables_dir, "patients", rules, whole=True).output
     for _ in range(2):
         write_table(out, "release.patients_suppressed", catalog)
     return catalog.read("release.patients_suppressed")
