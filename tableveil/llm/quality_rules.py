@@ -9,14 +9,18 @@ is decided per stratum, such as a language, from documents labelled good:
   documents, seeing as few rejected ones as the labels show would be unlikely
   (an exact binomial tail).  The first cutoff that fails ends the sequence, so
   trying many costs nothing.
-* The chance of any wrong decision is divided by the number of rules and
-  strata (Bonferroni), and the tolerated false rejections are divided among
-  the rules.  So, with confidence ``1 - error``, no stratum loses more than
-  ``false_rejection`` of its good documents to the rules.
-
-A stratum with too few labels to prove anything rejects nothing.  Besides, a
-document fails the base rule if it has under 50 words or if more than half of
-its words lie in repeated three-word windows.
+* In a stratum with many labels each rule has a sequence of its own.  The
+  tolerated false rejections and the chance of a wrong decision are divided
+  among the rules (Bonferroni), so each rule becomes as strict as it can.
+* With fewer labels such small shares prove little or nothing.  There all
+  rules tighten together in one sequence, held against the whole tolerance.
+* Only the number of labels decides between the two, and the chance of a wrong
+  decision is divided among the strata.  So, with confidence ``1 - error``, no
+  stratum loses more than ``false_rejection`` of its good documents to the rules.
+
+A stratum with too few labels even for that (under 144 with four strata)
+rejects nothing.  Besides, a document fails the base rule if it has under 50
+words or if more than half of its words lie in repeated three-word windows.
 
 Everything is built from Spark's own functions.  Null and empty texts have no
 words and fail the base rule.  Documents without a stratum form one together.
@@ -25,6 +29,7 @@ words and fail the base rule.  Documents without a stratum form one together.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +39,8 @@ from tableveil.session import pin
 SPACES = " \t\n\x0b\f\r"
 LEAST_WORDS = 50
 LEVELS = 24
+# Stands for all rules at the same level.
+_TOGETHER = "together"
 
 
 @dataclass(frozen=True)
@@ -168,7 +175,10 @@ def fit_cutoffs(
     have few values.
     """
     share = false_rejection / len(rules)
-    levels = F.array(*(F.struct(F.lit(r.name).alias("rule"), _level(r, counts).alias("level")) for r in rules))
+    by_rule = {r.name: _level(r, counts) for r in rules}
+    # Rules at the same level reject what any of them rejects.
+    by_rule[_TOGETHER] = F.array_min(F.array(*by_rule.values()))
+    levels = F.array(*(F.struct(F.lit(name).alias("rule"), level.alias("level")) for name, level in by_rule.items()))
     spread = labelled.select(F.col(stratum).alias("stratum"), F.inline(levels)).groupBy("stratum", "rule", "level")
     # A document at level L is rejected by all stricter levels.
     tallies = (
@@ -189,12 +199,19 @@ def fit_cutoffs(
             lambda s, e: s + F.when(e["key"] < F.col("level"), e["value"]).otherwise(F.lit(0)),
         ),
     )
-    passes = binomial_tail(F.col("total"), F.col("rejected"), share) <= error / (len(rules) * strata)
+    # Twice the labels that prove a cutoff of one rule which rejects none of them.
+    many = 2 * log(error / (len(rules) * strata)) / log(1 - share)
+    together = F.col("rule") == _TOGETHER
+    tried = tried.where(together == (F.col("total") < many))
+    passes = F.when(
+        together, binomial_tail(F.col("total"), F.col("rejected"), false_rejection) <= error / strata
+    ).otherwise(binomial_tail(F.col("total"), F.col("rejected"), share) <= error / (len(rules) * strata))
     first_failed = F.coalesce(F.min(F.when(~passes, F.col("level"))), F.lit(LEVELS + 1))
     proven = tried.groupBy("stratum", "rule").agg((first_failed - 1).alias("level")).where("level > 0")
     found: dict[str, dict[str, int]] = {}
     for row in proven.collect():
-        found.setdefault(row.rule, {})[row.stratum] = row.level
+        for name in [r.name for r in rules] if row.rule == _TOGETHER else [row.rule]:
+            found.setdefault(name, {})[row.stratum] = row.level
     return Cutoffs(found)
 
 

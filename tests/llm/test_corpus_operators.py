@@ -119,6 +119,17 @@ def test_rules_reject_junk_and_respect_the_limit(spark):
     assert sum(i < 3000 for i in kept) >= 0.97 * 3000
 
 
+def test_rules_reject_junk_in_small_strata(spark):
+    """Two languages with 200 good labels each, and one with too few to prove anything."""
+    good = [(i, prose(i, 80), "en" if i % 2 else "de") for i in range(400)] + [(400, prose(400, 80), "fr")]
+    junk = [(1000 + i, " ".join(w + "***" for w in prose(i, 80).split()), ("de", "en", "fr")[i % 3]) for i in range(30)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(401)], LABELS)
+    judged = judge(spark.createDataFrame(good + junk, "doc_id long, text string, lang string"), labels, carry=["doc_id", "lang"])
+    kept = judged.where("kept").select("row.*").collect()
+    assert {r.lang for r in kept if r.doc_id >= 1000} == {"fr"}
+    assert sum(r.doc_id <= 400 for r in kept) >= 0.97 * 401
+
+
 def test_classifier_and_languages_on_held_out_texts(spark):
     def text(i: int) -> str:
         return prose(i, 60) if i % 2 else prose(i, 60).upper().replace(" ", "!! ")
