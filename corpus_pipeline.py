@@ -20,6 +20,8 @@ from tableveil.session import fresh_folder, pin
 
 # Documents that the classifier finds less likely to be good than this are left out.
 LEAST_QUALITY = 0.5
+# Passages of so many words are removed wherever they occur if they occur more than once.
+PASSAGE_WORDS = 51
 
 
 def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def without_near_duplicates(spark: SparkSession, documents: DataFrame, tables_di
 
 def without_repeated_passages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, their texts without long passages that occur elsewhere too."""
-    cleaned = remove_repeated(documents.select("doc_id", "text", F.struct("*").alias("row")))
+    cleaned = remove_repeated(documents.select("doc_id", "text", F.struct("*").alias("row")), PASSAGE_WORDS)
     text = F.when(F.col("text").isNotNull(), F.col("cleaned.text"))
     return cleaned.select(F.col("row").withField("text", text).alias("row")).select("row.*").withColumn(
         "n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)

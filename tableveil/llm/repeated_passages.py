@@ -1,7 +1,9 @@
 """Removal of passages that occur more than once in a corpus.
 
 A byte is removed if it lies in any string of ``LENGTH`` bytes that also starts
-somewhere else, in another document or in the same one.
+somewhere else, in another document or in the same one.  On request, so is
+every run of a given number of words, however short they are and whatever
+white space separates them.
 
 Equal strings are brought together by anchors.  The anchor of a string is the
 substring of ``GRAM`` bytes in it with the smallest hash, so equal strings have
@@ -15,15 +17,21 @@ anchor lie in one fragment of a few hundred bytes.
   share a task, and an anchor with very many different fragments is cut into
   blocks, with a task for each pair of blocks.
 
-Null texts are empty; texts shorter than ``LENGTH`` keep everything.  A removed
+Runs of words are found in the same way, with hashes of words in place of
+bytes.  Their fragments are compared word by word.
+
+Null texts are empty; texts shorter than any such passage keep everything.  A removed
 stretch may begin or end inside a character; such incomplete characters are
 dropped from the cleaned text, not from the cleaned bytes.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +49,9 @@ _PART = 1 << 19
 _BLOCK = 2000
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 20) - 1)
+# Set in the anchors of runs of words, clear in those of strings of bytes.
+_OF_WORDS = 1
+_WORD = re.compile(rb"[^ \t-\r]+")
 
 
 @lru_cache(maxsize=1)
@@ -60,35 +71,70 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _grams(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` codes, from the running sums of codes times powers."""
+    return _mixed((sums[size:] - sums[:-size]) * _powers()[1][: len(sums) - size])
+
+
+def _smallest(grams: np.ndarray, width: int) -> np.ndarray:
+    """The place of the smallest gram in each window of ``width`` grams, the first of them if there are several."""
+    ranked = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
+    rows = np.full(-(-len(ranked) // width) * width, np.iinfo(np.uint64).max)
+    rows[: len(ranked)] = ranked
+    rows = rows.reshape(-1, width)
+    to_end = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    from_start = np.minimum.accumulate(rows, axis=1).ravel()
+    windows = len(grams) - width + 1
+    return (np.minimum(to_end[:windows], from_start[width - 1 : width - 1 + windows]) & _PLACE).astype(np.int64)
+
+
+def _joined(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    if not found:
+        return (np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def anchors(data: bytes) -> tuple[np.ndarray, ...]:
     """Anchors of all strings of ``LENGTH`` bytes: anchor hash, fragment hash, and the fragment's start and end."""
     found = []
     powers, inverse = _powers()
     for offset in range(0, len(data) - LENGTH + 1, _PART):
         codes = np.frombuffer(data, np.uint8, min(_PART + LENGTH - 1, len(data) - offset), offset).astype(np.uint64) + np.uint64(1)
-        size = len(codes)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers[:size], dtype=np.uint64)])
-        grams = _mixed((sums[GRAM:] - sums[:-GRAM]) * inverse[: size - GRAM + 1])
-        # The smallest gram of each window, the first of them if there are several.
-        ranked = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
-        width = LENGTH - GRAM + 1
-        rows = np.full(-(-len(ranked) // width) * width, np.iinfo(np.uint64).max)
-        rows[: len(ranked)] = ranked
-        rows = rows.reshape(-1, width)
-        to_end = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-        from_start = np.minimum.accumulate(rows, axis=1).ravel()
-        windows = size - LENGTH + 1
-        place = (np.minimum(to_end[:windows], from_start[width - 1 : width - 1 + windows]) & _PLACE).astype(np.int64)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers[: len(codes)], dtype=np.uint64)])
+        grams = _grams(sums, GRAM)
+        place = _smallest(grams, LENGTH - GRAM + 1)
         starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        ends = np.concatenate([starts[1:], [windows]]) + LENGTH - 1
+        ends = np.concatenate([starts[1:], [len(place)]]) + LENGTH - 1
         fragments = _mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-        found.append((grams[place[starts]], fragments, starts + offset, ends + offset))
-    if not found:
-        return (np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
-    return tuple(np.concatenate(c) for c in zip(*found))
+        found.append((grams[place[starts]] & ~np.uint64(_OF_WORDS), fragments, starts + offset, ends + offset))
+    return _joined(found)
+
+
+def word_anchors(data: bytes, words: int) -> tuple[np.ndarray, ...]:
+    """The same for all runs of ``words`` words; starts and ends are in bytes too."""
+    codes = np.frombuffer(data, np.uint8)
+    space = np.concatenate([[True], (codes == 32) | ((codes >= 9) & (codes <= 13)), [True]])
+    begins, closes = np.flatnonzero(space[:-2] & ~space[1:-1]), np.flatnonzero(~space[1:-1] & space[2:]) + 1
+    found = []
+    powers, gram = _powers()[0], max(1, words // 4)
+    for offset in range(0, len(begins) - words + 1, _PART // 8):
+        first, last = (c[offset : offset + _PART // 8 + words - 1] for c in (begins, closes))
+        own = np.where(space[first[0] + 1 : last[-1] + 1], 0, codes[first[0] : last[-1]].astype(np.uint64) + np.uint64(1))
+        at = first - first[0]
+        within = np.arange(len(own)) - np.repeat(at, np.diff(at, append=len(own)))
+        hashes = _mixed(np.add.reduceat(own * powers[within % _PART], at))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[: len(hashes)], dtype=np.uint64)])
+        grams = _grams(sums, gram)
+        place = _smallest(grams, words - gram + 1)
+        starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+        ends = last[np.concatenate([starts[1:], [len(place)]]) + words - 2]
+        # White space counts here: equal fragments must have equal stretches of bytes.
+        digests = b"".join(blake2b(data[a:b], digest_size=8).digest() for a, b in zip(first[starts].tolist(), ends.tolist()))
+        found.append((grams[place[starts]] | np.uint64(_OF_WORDS), np.frombuffer(digests, "<u8"), first[starts], ends))
+    return _joined(found)
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
+def _occurrences(texts: DataFrame, words: int | None) -> DataFrame:
     """All anchors of all texts (doc_id, body, text)."""
     names = ["doc_id", "body", "anchor", "fragment", "start", "end"]
 
@@ -96,7 +142,9 @@ def _occurrences(texts: DataFrame) -> DataFrame:
         for batch in batches:
             parts, held = [], 0
             for doc, body, text in zip(batch["doc_id"].to_pylist(), batch["body"].to_pylist(), batch["text"]):
-                hashes, fragments, starts, ends = anchors(text.as_py().encode("utf-8"))
+                data = text.as_py().encode("utf-8")
+                every = [anchors(data), word_anchors(data, words)] if words else [anchors(data)]
+                hashes, fragments, starts, ends = _joined(every)
                 count = len(starts)
                 ids = pa.array([doc], pa.int64()).take(pa.array(np.zeros(count, np.int64)))
                 parts.append([ids, np.full(count, body), hashes.view(np.int64), fragments.view(np.int64), starts, ends])
@@ -114,10 +162,40 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(find, ", ".join(f"{n} long" for n in names))
 
 
-def _compare(fragments: DataFrame) -> DataFrame:
-    """Stretches of repeated strings in different fragments with the same anchor (anchor, fragment, bytes, kinds).
+def _stretches(starts: np.ndarray) -> list[tuple[int, int]]:
+    """The first and last of each run of successive numbers."""
+    if not len(starts):
+        return []
+    cuts = np.flatnonzero(np.diff(starts) > 1)
+    return list(zip(starts[np.concatenate([[0], cuts + 1])].tolist(), starts[np.concatenate([cuts, [-1]])].tolist()))
+
 
-    ``first`` and ``last`` are the first and last start, within the fragment, of a stretch.
+def repeated_bytes(texts: list[bytes]) -> list[list[tuple[int, int]]]:
+    """For each text, the stretches of strings of ``LENGTH`` bytes that also start elsewhere in the texts."""
+    return [[(a, b + LENGTH) for a, b in _stretches(starts)] for starts in repeated_starts(texts, LENGTH)]
+
+
+def repeated_words(texts: list[bytes], words: int) -> list[list[tuple[int, int]]]:
+    """For each text, the stretches of bytes in runs of ``words`` words that also start elsewhere in the texts."""
+    numbers: dict[bytes, int] = {}
+    times: Counter[bytes] = Counter()
+    split = []
+    for text in texts:
+        places = [m.span() for m in _WORD.finditer(text)]
+        codes = np.array([numbers.setdefault(text[a:b], len(numbers)) for a, b in places], np.uint32).tobytes()
+        runs = [codes[4 * i : 4 * (i + words)] for i in range(len(places) - words + 1)]
+        times.update(runs)
+        split.append((places, runs))
+    return [
+        [(places[a][0], places[b + words - 1][1]) for a, b in _stretches(np.flatnonzero([times[run] > 1 for run in runs]))]
+        for places, runs in split
+    ]
+
+
+def _compare(fragments: DataFrame, words: int | None) -> DataFrame:
+    """Repeated stretches in different fragments with the same anchor (anchor, fragment, bytes, kinds).
+
+    ``first`` and ``last`` are where a stretch starts and ends within the fragment.
     """
     count = fragments.count()
     shared = F.pmod(F.xxhash64("anchor"), F.lit(max(1, -(-count // _BLOCK))))
@@ -133,22 +211,20 @@ def _compare(fragments: DataFrame) -> DataFrame:
 
     def search(group: pa.Table) -> pa.Table:
         rows = []
-        for anchor, fragment, starts in zip(
-            group["anchor"].to_pylist(), group["fragment"].to_pylist(), repeated_starts(group["bytes"].to_pylist(), LENGTH)
-        ):
-            if len(starts):
-                cuts = np.flatnonzero(np.diff(starts) > 1)
-                firsts, lasts = starts[np.concatenate([[0], cuts + 1])], starts[np.concatenate([cuts, [-1]])]
-                rows += [(anchor, fragment, int(a), int(b)) for a, b in zip(firsts, lasts)]
+        every = list(zip(*(group[c].to_pylist() for c in ("anchor", "fragment", "bytes"))))
+        for kind, search_in in ((0, repeated_bytes), (_OF_WORDS, lambda texts: repeated_words(texts, words))):
+            if some := [row for row in every if row[0] & _OF_WORDS == kind]:
+                for (anchor, fragment, _), stretches in zip(some, search_in([row[2] for row in some])):
+                    rows += [(anchor, fragment, a, b) for a, b in stretches]
         names = ["anchor", "fragment", "first", "last"]
         return pa.table([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 4, names)
 
     return dealt.groupBy("frequent", "task", "pair").applyInArrow(search, "anchor long, fragment long, first long, last long")
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, words: int | None = None) -> DataFrame:
     """Repeated stretches of each text: doc_id, body and ``spans``, an array of (start, end) in bytes."""
-    found = pin(_occurrences(texts))
+    found = pin(_occurrences(texts, words))
     # Stored before it is joined, so that Spark can split the rows of a frequent anchor among tasks.
     again = pin(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     repeated = pin(found.join(again, "anchor"))
@@ -168,10 +244,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         .dropDuplicates(["anchor", "fragment"])
     )
     whole = kinds.where("n > 1").select(
-        "anchor", "fragment", F.lit(0).cast("long").alias("first"), (F.col("example.end") - F.col("example.start") - LENGTH).alias("last")
+        "anchor", "fragment", F.lit(0).cast("long").alias("first"), (F.col("example.end") - F.col("example.start")).alias("last")
     )
-    marks = whole.union(_compare(fragments))
-    span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("end"))
+    marks = whole.union(_compare(fragments, words))
+    span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("end"))
     return repeated.join(marks, ["anchor", "fragment"]).groupBy("doc_id", "body").agg(F.collect_list(span).alias("spans"))
 
 
@@ -201,16 +277,19 @@ def _without(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
-def remove_repeated(documents: DataFrame) -> DataFrame:
+def remove_repeated(documents: DataFrame, words: int | None = None) -> DataFrame:
     """Add ``cleaned`` to documents (doc_id, text and others).
 
+    With ``words``, repeated runs of so many words are removed as well, even if
+    they have fewer than ``LENGTH`` bytes.
+
     It is a struct of the ``kept`` bytes, the ``text`` they make, and how many
     bytes and ``stretches`` were ``removed``.
     """
     text = F.coalesce("text", F.lit(""))
     whole = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     whole = whole.withColumn("body", F.xxhash64("text"))
-    spans = repeated_spans(whole.select("doc_id", "body", "text")).withColumnsRenamed({"doc_id": "of_id", "body": "of_body"})
+    spans = repeated_spans(whole.select("doc_id", "body", "text"), words).withColumnsRenamed({"doc_id": "of_id", "body": "of_body"})
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("body") == F.col("of_body"))
     cleaned = whole.join(spans, same, "left").withColumn("cleaned", _without(F.col("text"), F.col("spans")))
     return cleaned.select("row.*", "cleaned")

@@ -24,7 +24,7 @@ from tableveil.llm.near_duplicates import near_duplicate_components
 from tableveil.llm.packing import SEQUENCE, pack_documents, plan_sequences
 from tableveil.llm.quality_classifier import fit_quality_model, quality_score
 from tableveil.llm.quality_rules import binomial_tail, judge, with_counts
-from tableveil.llm.repeated_passages import remove_repeated
+from tableveil.llm.repeated_passages import remove_repeated, repeated_words
 from tableveil.llm.suffix_array import repeated_starts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, row string, spans int"
@@ -248,6 +248,29 @@ def test_removed_passages_equal_brute_force(documents, texts):
         assert row.cleaned.removed == len((texts.get(row.doc_id) or "").encode()) - len(expected[row.doc_id])
 
 
+def test_repeated_runs_of_short_words_equal_brute_force():
+    r = random.Random(3)
+    for _ in range(100):
+        parts = ["".join(r.choice(("a", "b", "é", " ", "\n ")) for _ in range(r.randrange(60))).encode() for _ in range(4)]
+        split = [list(re.finditer(rb"\S+", p)) for p in parts]
+        every = Counter(tuple(m[0] for m in w[i : i + 5]) for w in split for i in range(len(w) - 4))
+        for w, stretches in zip(split, repeated_words(parts, 5)):
+            found = {i for i in range(len(w)) if any(a <= w[i].start() < b for a, b in stretches)}
+            assert found == {i + j for i in range(len(w) - 4) if every[tuple(m[0] for m in w[i : i + 5])] > 1 for j in range(5)}
+
+
+def test_pipeline_removes_passages_of_over_50_short_words(spark):
+    import corpus_pipeline
+
+    passage = prose(30, 51)
+    assert len(passage) < 400
+    kept = prose(31, 50)
+    texts = [f"{prose(40 + i, 90)} {i} {p} {i} {prose(50 + i, 90)}" for i, p in enumerate((passage, passage.replace(" ", "\n "), kept, kept))]
+    rows = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_passages(spark, rows, "").collect()}
+    assert found == {i: t.replace(passage, "").replace(passage.replace(" ", "\n "), "") for i, t in enumerate(texts)}
+
+
 def test_every_piece_has_its_place(documents):
     pieces = pack_documents(documents, bpe.default_tokenizer()).toPandas()
     assert (pieces.groupby("doc_id").length.sum() == pieces.groupby("doc_id").doc_tokens.first())[lambda s: s.index != 1].all()
