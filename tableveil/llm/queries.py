@@ -6,16 +6,21 @@ every whole text of its table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableveil.llm.bpe import decode_ids, default_tokenizer, encode_text
+from tableveil.llm.centroids import cluster_vectors
+from tableveil.llm.fill_in_middle import fill_in_middle, parts_of, restore_text
 from tableveil.llm.language_id import fit_profiles, language_of
 from tableveil.llm.near_duplicates import near_duplicate_components
 from tableveil.llm.packing import pack_documents
 from tableveil.llm.quality_classifier import fit_quality_model, quality_score
 from tableveil.llm.quality_rules import judge
 from tableveil.llm.repeated_passages import remove_repeated
+from tableveil.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
 from tableveil.llm.warc import read_archives, write_archives
 from tableveil.session import fresh_folder
 
@@ -108,3 +113,45 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("cleaned.stretches").alias("n_spans"),
         F.sha2(F.col("cleaned.kept"), 256).alias("kept_sha256"),
     )
+
+
+def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents cut between lines for fill-in-the-middle training, and the texts rebuilt from the examples."""
+    made = table(spark, tables_dir, "documents").select(
+        "doc_id", fill_in_middle(F.col("text"), F.col("doc_id"), seed="7").alias("example")
+    )
+    form, output = F.col("example.form"), F.col("example.output")
+    return made.select("doc_id", "example", parts_of(output, form).alias("parts")).select(
+        "doc_id",
+        "example.n",
+        form.alias("form"),
+        F.length("parts.prefix").cast("long").alias("prefix_chars"),
+        F.length("parts.middle").cast("long").alias("middle_chars"),
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(restore_text(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, and how far the embeddings lie from their centroids in all."""
+    found = cluster_vectors(table(spark, tables_dir, "embeddings"))
+    spread = {r[0]: r[1] for r in found.assigned.groupBy("cluster").agg(F.sum("distance")).collect()}
+    about = [
+        (i, spread.get(i, 0), sum(spread.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+        for i, c in enumerate(found.centroids.tolist())
+    ]
+    schema = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    # One row for each centroid.
+    centroids = F.broadcast(spark.createDataFrame(about, schema))
+    return found.assigned.withColumnRenamed("key", "vec_id").join(centroids, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; a third of the labels is held out from learning."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+    model = fit_toxicity(documents, table(spark, tables_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
