@@ -16,7 +16,7 @@ from tableveil.llm.packing import pack_documents
 from tableveil.llm.quality_classifier import fit_quality_model, quality_score
 from tableveil.llm.quality_rules import judge
 from tableveil.llm.repeated_passages import remove_repeated
-from tableveil.session import fresh_folder, pin
+from tableveil.session import fresh_folder, pin, pins_of_run
 
 # Documents that the classifier finds less likely to be good than this are left out.
 LEAST_QUALITY = 0.5
@@ -83,6 +83,8 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
         folder = fresh_folder(spark, name)
-        stage(spark, result, tables_dir).write.parquet(folder)
+        # What a stage stores on its way is of no use once its result is written.
+        with pins_of_run(spark):
+            stage(spark, result, tables_dir).write.parquet(folder)
         result = spark.read.parquet(folder)
     return result
