@@ -30,8 +30,6 @@ from tableveil.session import pin
 BLOCK = 128
 DICTIONARY = 112_640
 LEVEL = 3
-# Blocks that one text gives to a dictionary, evenly spread over it.
-BLOCKS_PER_TEXT = 8
 
 
 @dataclass(frozen=True)
@@ -107,7 +105,7 @@ def fit_quality_model(
     """Learn from the texts that ``labels`` calls good (1) or bad (0).
 
     ``sample`` bounds how many labelled texts of each kind are used.  Half of
-    them build the dictionaries, to which each gives a few blocks; the other
+    them build the dictionaries, with all their different blocks; the other
     half, scored where they lie, fit the curve.
     """
     marked = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
@@ -122,13 +120,10 @@ def fit_quality_model(
         .join(F.broadcast(chosen), "key")
         .select("label", "text", (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("first"))
     )
-    spread = F.transform(
-        F.sequence(F.lit(0), F.lit(BLOCKS_PER_TEXT - 1)),
-        lambda i: F.substring("text", (i * F.length("text") / BLOCKS_PER_TEXT).cast("int") + 1, F.lit(BLOCK)),
-    )
     blocks: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in learned.where("first").select("label", F.array_distinct(spread).alias("blocks")).toLocalIterator():
-        blocks[row.label] += [b.encode("utf-8") for b in row.blocks if b]
+    for row in learned.where("first").select("label", "text").toLocalIterator():
+        data = row.text.encode("utf-8")
+        blocks[row.label] += {data[at : at + BLOCK]: None for at in range(0, len(data), BLOCK)}
     good, bad = _dictionary(blocks[1]), _dictionary(blocks[0])
 
     points = learned.where("not first").select("label", _difference(F.col("text"), good, bad).alias("x")).collect()
