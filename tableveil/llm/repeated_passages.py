@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableveil.llm.lookup import likely_rows
+from tableveil.llm.lookup import likely_rows, split_likely
 from tableveil.llm.suffix_array import repeated_starts
 from tableveil.session import pin
 
@@ -289,7 +289,12 @@ def remove_repeated(documents: DataFrame, words: int | None = None) -> DataFrame
     text = F.coalesce("text", F.lit(""))
     whole = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     whole = whole.withColumn("body", F.xxhash64("text"))
-    spans = repeated_spans(whole.select("doc_id", "body", "text"), words).withColumnsRenamed({"doc_id": "of_id", "body": "of_body"})
+    spans = pin(
+        repeated_spans(whole.select("doc_id", "body", "text"), words).withColumnsRenamed({"doc_id": "of_id", "body": "of_body"})
+    )
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("body") == F.col("of_body"))
-    cleaned = whole.join(spans, same, "left").withColumn("cleaned", _without(F.col("text"), F.col("spans")))
-    return cleaned.select("row.*", "cleaned")
+    # Only documents that have spans move to them; all others stay where they are.
+    affected, others = split_likely(whole, "body", spans, "of_body")
+    marked = affected.join(spans, same, "left").select(*whole.columns, "spans")
+    every = marked.unionByName(others.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType)))
+    return every.withColumn("cleaned", _without(F.col("text"), F.col("spans"))).select("row.*", "cleaned")
