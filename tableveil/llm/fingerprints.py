@@ -55,6 +55,11 @@ def with_fingerprint(rows: DataFrame, text: Column, name: str = "fingerprint") -
     return with_shingles(rows, text, name).withColumn(name, F.slice(name, 1, SIZE))
 
 
+def fingerprint_text(fingerprint: Column) -> Column:
+    """The fingerprint as text, sixteen hexadecimal digits for each hash; equal fingerprints have equal texts."""
+    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+
+
 def merged(a: Column, b: Column) -> Column:
     """The fingerprint of two texts' shingles together."""
     return F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)
