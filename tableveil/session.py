@@ -94,6 +94,35 @@ def filesystem(spark: SparkSession, path: str):
     return hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small text file in place in one step; a reader finds the old text or the new one."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    beside = f"{path}-{uuid.uuid4().hex[:12]}"
+    out = filesystem(spark, beside).create(hadoop_path(spark, beside), False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    new, target = (filesystem(spark, p).makeQualified(hadoop_path(spark, p)) for p in (beside, path))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(new, target, options)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is no such file."""
+    fs, place = filesystem(spark, path), hadoop_path(spark, path)
+    if not fs.exists(place):
+        return None
+    stream = fs.open(place)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def workspace(spark: SparkSession) -> str:
     """Folder under which catalog-less jobs write their tables.
 

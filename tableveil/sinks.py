@@ -3,33 +3,75 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableveil.session import filesystem, hadoop_path
-from tableveil.sources.tables import TableCatalog
+from tableveil.sources.tables import TableCatalog, quoted
 
 
 def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a new folder beside ``path``, and put it in place once it is complete.
 
-    A write that stops midway leaves what was there untouched.  The folder that
-    is replaced is kept beside the new one, named ``<path>-previous-<id>``, for
-    its owner to remove.
+    A write that stops midway leaves what was there untouched.  A replaced table
+    is emptied, so that no old mapping or release stays behind; a folder that
+    Spark did not write as a table is kept as ``<path>-previous-<id>``.
     """
     path, mark = path.rstrip("/"), uuid.uuid4().hex[:12]
     fs = filesystem(spark, path)
     new, target = hadoop_path(spark, f"{path}-writing-{mark}"), hadoop_path(spark, path)
+    replaced = fs.exists(target)
     try:
         write(str(new.toString()))
-        if fs.exists(target) and not fs.rename(target, hadoop_path(spark, f"{path}-previous-{mark}")):
+        if replaced and not fs.rename(target, hadoop_path(spark, f"{path}-previous-{mark}")):
             raise OSError(f"cannot replace {path}")
         if not fs.rename(new, target):
             raise OSError(f"cannot put the new table in place: {path}")
     except BaseException:
         fs.delete(new, True)
         raise
+    if replaced:
+        empty_table(spark, f"{path}-previous-{mark}")
+
+
+def empty_table(spark: SparkSession, path: str) -> None:
+    """Overwrite a table's folder with no rows, and remove the folder, which then holds nothing else."""
+    fs = filesystem(spark, path)
+    if fs.exists(hadoop_path(spark, f"{path}/_SUCCESS")):
+        spark.createDataFrame([], "nothing int").write.mode("overwrite").parquet(path)
+        fs.delete(hadoop_path(spark, path), True)
+
+
+def replace_catalog_table(df: DataFrame, name: str) -> None:
+    """Write a table under a new name in its catalog and let it take the old one's name once it is complete."""
+    spark, mark = df.sparkSession, uuid.uuid4().hex[:12]
+    parts = [p.strip("`") for p in name.strip().split(".")]
+    new, previous = (quoted([*parts[:-1], f"{parts[-1]}_{word}_{mark}"]) for word in ("writing", "previous"))
+    try:
+        df.write.format("parquet").saveAsTable(new)
+        replaced = spark.catalog.tableExists(quoted(parts))
+        if replaced:
+            spark.sql(f"ALTER TABLE {quoted(parts)} RENAME TO {previous}")
+        spark.sql(f"ALTER TABLE {new} RENAME TO {quoted(parts)}")
+    except BaseException:
+        spark.sql(f"DROP TABLE IF EXISTS {new}")
+        raise
+    if replaced:
+        spark.sql(f"DROP TABLE {previous}")
+
+
+@contextmanager
+def overwriting_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let an overwriting insert replace only the partitions that it has rows for."""
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def write_table(
@@ -44,8 +86,9 @@ def write_table(
 
     With ``sort_by`` the files are range-partitioned and sorted on that column,
     so reading them in file order gives that order.  With ``partition_by`` the
-    table is partitioned on that column; ``only_touched_partitions`` then
-    replaces just the partitions ``df`` has rows for and keeps the others.
+    table is partitioned on that column, which must be the last one;
+    ``only_touched_partitions`` then replaces just the partitions ``df`` has
+    rows for and keeps the others.
     """
     out = df
     if sort_by is not None:
@@ -56,16 +99,22 @@ def write_table(
         replace_folder(catalog.spark, path, writer.parquet)
         catalog.forget(name)
         return path
-    writer = out.write.mode("overwrite")
-    if partition_by is not None:
-        writer = writer.partitionBy(partition_by)
-        if only_touched_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
     catalog.forget(name)
+    if path is None and partition_by is None:
+        replace_catalog_table(out, name)
+        return name
+    if path is None and not (only_touched_partitions and catalog.exists(name)):
+        # Renaming would leave the catalog with the old places of the partitions.
+        out.write.mode("overwrite").partitionBy(partition_by).format("parquet").saveAsTable(name)
+        return name
     if path is None:
-        writer.format("parquet").saveAsTable(name)
+        parts = f"PARTITION ({quoted([partition_by])})"
+        out.createOrReplaceTempView(view := f"touched_{uuid.uuid4().hex[:12]}")
+        with overwriting_partitions(catalog.spark):
+            catalog.spark.sql(f"INSERT OVERWRITE {name} {parts} SELECT * FROM {view}")
+        catalog.spark.catalog.dropTempView(view)
         return name
-    writer.parquet(path)
+    out.write.mode("overwrite").partitionBy(partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
     return path
 
 

@@ -17,6 +17,11 @@ from pyspark.sql import types as T
 from tableveil.session import filesystem, hadoop_path
 
 
+def quoted(parts: list[str]) -> str:
+    """A table name for SQL, from its parts."""
+    return ".".join(f"`{p}`" for p in parts)
+
+
 @dataclass
 class TableCatalog:
     """Name resolution for one job.
@@ -108,13 +113,19 @@ class TableCatalog:
         path = self.write_path(name) if written else self.path_of(name)
         if path is None:
             if not self.spark.catalog.tableExists(name.strip()):
-                return f"table:{name.strip().lower()}"
+                return f"table:{self._full_name(name)}"
             described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name.strip()}").where("col_name = 'Location'").first()
             if described is None:
-                return f"table:{name.strip().lower()}"
+                return f"table:{self._full_name(name)}"
             path = described["data_type"]
         return str(filesystem(self.spark, path).makeQualified(hadoop_path(self.spark, path)).toString())
 
+    def _full_name(self, name: str) -> str:
+        """The name with catalog and database, as Spark completes it."""
+        parts = name.strip().replace("`", "").lower().split(".")
+        current = [self.spark.catalog.currentCatalog().lower(), self.spark.catalog.currentDatabase().lower()]
+        return ".".join([*current[: max(3 - len(parts), 0)], *parts])
+
     def exists(self, name: str) -> bool:
         return self.schema_of(name) is not None
 

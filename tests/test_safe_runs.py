@@ -14,8 +14,8 @@ from tableveil.operators.numbering import MAX_RANGE_PARTITIONS
 from tableveil.plans import audits, clinical
 from tableveil.plans.job import run_policy
 from tableveil.plans.policy import PolicyError
-from tableveil.session import checkpoint_dir, fresh_folder
-from tableveil.sinks import replace_folder, write_csv
+from tableveil.session import checkpoint_dir, fresh_folder, read_note, write_note
+from tableveil.sinks import replace_folder, write_csv, write_table
 
 from conftest import data_dir
 
@@ -128,3 +128,50 @@ def test_shared_dictionary_counts_rows(spark):
 
 def test_partition_bound():
     assert MAX_RANGE_PARTITIONS <= 100_000
+
+
+def test_output_and_mapping_of_one_name_in_two_spellings_are_refused(spark):
+    people(spark, path := f"{fresh_folder(spark, 'spelling')}/people")
+    for mapping in ("unwritten_release", "DEFAULT.unwritten_release", "spark_catalog.default.`unwritten_release`"):
+        policy = Policy(path, "default.unwritten_release", mapping, columns_masked_but_relative=["id"])
+        with pytest.raises(PolicyError, match="same"):
+            run_policy(TableCatalog(spark), policy, seed="s")
+    assert not spark.catalog.tableExists("default.unwritten_release")
+
+
+def test_failed_write_of_a_catalog_table_keeps_the_old_one(spark):
+    name, catalog = "default.kept_release", TableCatalog(spark)
+    write_table(spark.range(5), name, catalog)
+    failing = spark.range(9).select(F.when(F.col("id") > 7, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_table(failing, name, catalog)
+    assert spark.table(name).count() == 5
+    write_table(spark.range(7), name, catalog)
+    assert spark.table(name).count() == 7
+    assert [t.name for t in spark.catalog.listTables("default") if t.name.startswith("kept_release")] == ["kept_release"]
+
+
+def test_only_touched_partitions_of_a_catalog_table_are_replaced(spark):
+    name, catalog = "default.parted_release", TableCatalog(spark)
+    rows = spark.range(6).select("id", (F.col("id") % 3).cast("int").alias("part"))
+    write_table(rows, name, catalog, partition_by="part", only_touched_partitions=True)
+    write_table(rows.where("id = 1"), name, catalog, partition_by="part", only_touched_partitions=True)
+    assert sorted(r.id for r in spark.table(name).collect()) == [0, 1, 2, 3, 5]
+
+
+def test_replaced_tables_leave_nothing_behind(spark):
+    root = fresh_folder(spark, "rerun")
+    people(spark, f"{root}/ns/people")
+    catalog = TableCatalog(spark, {"ns": f"{root}/ns"}, write_root=root)
+    policy = Policy("ns.people", "out.people", "out.map", columns_masked_but_relative=["id"])
+    for _ in range(3):
+        run_policy(catalog, policy, seed="s")
+    assert sorted(os.listdir(f"{local(root)}/out")) == ["map", "people"]
+
+
+def test_a_note_is_replaced_in_one_step(spark):
+    path = f"{fresh_folder(spark, 'notes')}/note"
+    assert read_note(spark, path) is None
+    for text in ("one", "two: äöü", ""):
+        write_note(spark, path, text)
+        assert read_note(spark, path) == text
