@@ -22,11 +22,11 @@ from tableveil.functions.rules import shift_value
 from tableveil.operators.current_state import current_rows
 from tableveil.operators.linked import keyed_offset, shared_dictionary, stored_dictionary
 from tableveil.operators.pseudonymize import lookup
-from tableveil.plans import audits, linked_release, privacy, profiling, suggest, upsert
+from tableveil.plans import audits, linkage, linked_release, persons, privacy, profiling, suggest, upsert
 from tableveil.plans.job import load_policy, run_all_policies, run_policy, validation_report
 from tableveil.plans.policy import POLICY_TABLE_SCHEMA, Policy, check_policy, plan_rows, validate_policy
 from tableveil.plans.release import Rules, apply_rules, number_input, release_table
-from tableveil.session import fresh_folder, job_folder, pins_of_run
+from tableveil.session import fresh_folder, pins_of_run
 from tableveil.sinks import write_csv, write_table
 from tableveil.sources import csv_intake
 from tableveil.streaming import intake, observations, runner
@@ -603,37 +603,51 @@ def csv_intake_deidentify(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _feed(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+def _feed(spark: SparkSession, tables_dir: str, table: str, label: str) -> tuple[DataFrame, str]:
+    """A table as a stream, and the folder for what the named job makes of it."""
     catalog = TableCatalog(spark, {"clinical": tables_dir})
-    name = f"clinical.{table}"
-    return observations.read_table_feed(spark, catalog.path_of(name), catalog.read(name).schema)
+    path, schema = catalog.path_of(f"clinical.{table}"), catalog.read(f"clinical.{table}").schema
+    return observations.read_table_feed(spark, path, schema), runner.feed_folder(spark, label, path)
 
 
 def stream_dedupe_resent_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vitals feed streamed with resent copies dropped; the appended output read back."""
     runner.prefer_rocksdb(spark)
-    feed = _feed(spark, tables_dir, "observations")
-    root = job_folder(spark, "stream-dedupe", tables_dir)
+    feed, root = _feed(spark, tables_dir, "observations", "stream-dedupe")
     runner.run_to_folder(observations.drop_resent(feed), f"{root}/out", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/out")
 
 
-def stream_deidentify_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vitals feed de-identified as it arrives, with dictionaries fixed before the start."""
-    root = job_folder(spark, "stream-deid", tables_dir)
+def _fixed_keys(spark: SparkSession, tables_dir: str, root: str):
+    """Dictionaries of patients and visits, stored beside the progress of the stream that uses them."""
     patients = stored_dictionary(f"{root}/patients", read_clinical(spark, tables_dir, "patients"), "patient_id")
     encounters = stored_dictionary(f"{root}/encounters", read_clinical(spark, tables_dir, "encounters"), "encounter_id")
-    feed = _feed(spark, tables_dir, "observations")
-    released = observations.deidentify_observations(feed, patients, encounters, seed=DEMO_SEED)
+    return patients, encounters
+
+
+def stream_deidentify_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vitals feed de-identified as it arrives, with dictionaries fixed before the start."""
+    feed, root = _feed(spark, tables_dir, "observations", "stream-deid")
+    released = observations.deidentify_observations(feed, *_fixed_keys(spark, tables_dir, root), seed=DEMO_SEED)
     runner.run_to_folder(released, f"{root}/out", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/out")
 
 
+def stream_late_observations_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vitals feed released as it arrives; rows over a day late go to a report. Both tables read back together."""
+    feed, root = _feed(spark, tables_dir, "observations", "stream-late")
+    marked = observations.mark_late(feed)
+    released = observations.deidentify_observations(marked, *_fixed_keys(spark, tables_dir, root), seed=DEMO_SEED)
+    late = F.col("too_late")
+    runner.run_to_folders(released, {f"{root}/release": ~late, f"{root}/late": late}, f"{root}/_checkpoint")
+    tables = [spark.read.parquet(f"{root}/{name}").drop("batch") for name in ("release", "late")]
+    return tables[0].unionByName(tables[1])
+
+
 def stream_intake_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines streamed into typed intake rows and a quarantine; the quarantine read back."""
-    lines = _feed(spark, tables_dir, "intake_lines")
+    lines, root = _feed(spark, tables_dir, "intake_lines", "stream-intake")
     good, bad = intake.split_stream(lines)
-    root = job_folder(spark, "stream-intake", tables_dir)
     runner.run_to_folder(good, f"{root}/intake", f"{root}/_checkpoint_intake")
     runner.run_to_folder(bad, f"{root}/quarantine", f"{root}/_checkpoint_quarantine")
     return spark.read.parquet(f"{root}/quarantine")
@@ -683,3 +697,26 @@ def suggest_policy_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         if check_policy(policy, catalog.schema_of) is None:
             accepted.append(policy)
     return suggest.suggest_rules(spark, tables, accepted)
+
+
+# ---------------------------------------------------------------------------
+# People behind the records
+# ---------------------------------------------------------------------------
+
+
+def person_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient record with the number of its person; shared chart or national numbers tell who is who."""
+    return persons.person_keys(read_clinical(spark, tables_dir, "patients"), "patient_id", ["mrn", "national_id"])
+
+
+def linkage_attack_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom somebody singles out in the written patient release who knows sex, postcode and true birth date."""
+    catalog, policy, _ = run_stored_policy(spark, tables_dir, 103, "linkage-attack")
+    return linkage.candidates_by_date(
+        read_clinical(spark, tables_dir, "patients"),
+        catalog.read(policy.output_name),
+        key="patient_id",
+        same=["sex", "zip5"],
+        date="birth_date",
+        days=max(map(abs, policy.bounds)),
+    )

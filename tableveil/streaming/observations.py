@@ -56,9 +56,21 @@ def deidentify_observations(
         "code",
         bucket_value(F.col("value"), types["value"], value_width).alias("value"),
         "unit",
+        *(c for c in feed.columns if c == "too_late"),
     )
 
 
+def mark_late(feed: DataFrame, hours: int = 24) -> DataFrame:
+    """Add ``too_late``: whether a row was observed before the watermark that its arrival sets.
+
+    The watermark is the latest arrival so far, less ``hours``.  Rows come in the
+    order of their arrival, so each row's own arrival is the latest, and neither
+    batches nor restarts can change the answer.
+    """
+    watermark = F.col("received_at") - F.make_dt_interval(hours=F.lit(hours))
+    return feed.withColumn("too_late", F.col("observed_at") < watermark)
+
+
 def drop_resent(feed: DataFrame, key: str = "obs_id") -> DataFrame:
     """One row per observation id, however late a copy arrives (state keeps every id seen)."""
     return feed.dropDuplicates([key])
