@@ -21,9 +21,10 @@ from tableveil.functions.draws import uniform_draw
 from tableveil.functions.rules import shift_value
 from tableveil.operators.current_state import current_rows
 from tableveil.operators.linked import keyed_offset, shared_dictionary, stored_dictionary
+from tableveil.operators.order_keys import issue_keys
 from tableveil.operators.pseudonymize import lookup
-from tableveil.plans import audits, linkage, linked_release, persons, privacy, profiling, suggest, upsert
-from tableveil.plans.job import load_policy, run_all_policies, run_policy, validation_report
+from tableveil.plans import audits, linkage, linked_release, persons, privacy, profiling, ranges, suggest, upsert
+from tableveil.plans.job import load_policy, problem_list, run_all_policies, run_policy, validation_report
 from tableveil.plans.policy import POLICY_TABLE_SCHEMA, Policy, check_policy, plan_rows, validate_policy
 from tableveil.plans.release import Rules, apply_rules, number_input, release_table
 from tableveil.session import fresh_folder, pins_of_run
@@ -699,6 +700,18 @@ def suggest_policy_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggest.suggest_rules(spark, tables, accepted)
 
 
+def growing_order_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-keeping patient keys, issued year by year as encounters arrive; one row per year and patient."""
+    path = f"{fresh_folder(spark, 'order-keys')}/patient_keys"
+    seen = read_clinical(spark, tables_dir, "encounters").where("patient_id is not null")
+    seen = seen.select(F.year("last_updated_date").alias("year"), "patient_id").distinct()
+    keys = issue_keys(spark, path, seen.limit(0).select("patient_id"))
+    # One row for each year.
+    for row in seen.select("year").distinct().orderBy("year").collect():
+        keys = issue_keys(spark, path, seen.where(F.col("year") == row.year).select("patient_id"))
+    return seen.join(keys, F.col("patient_id") == F.col("value")).select("year", "patient_id", F.col("key").alias("patient_key"))
+
+
 # ---------------------------------------------------------------------------
 # People behind the records
 # ---------------------------------------------------------------------------
@@ -720,3 +733,46 @@ def linkage_attack_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
         date="birth_date",
         days=max(map(abs, policy.bounds)),
     )
+
+
+def release_patients_in_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Birth date, postcode and sex of every patient as ranges that at least five patients share."""
+    columns = ["birth_date", "zip5", "sex"]
+    return ranges.in_ranges(numbered(spark, tables_dir, "patients", keep=columns).df, "row_id", columns, k=5)
+
+
+# ---------------------------------------------------------------------------
+# Policies under review, and releases of tables made on the way
+# ---------------------------------------------------------------------------
+
+
+def policy_problem_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything wrong with every stored policy, so that its author can mend it in one go."""
+    return problem_list(spark, TableCatalog(spark, {"clinical": tables_dir}), POLICIES)
+
+
+def release_stay_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One released row for each stay with its peak vitals as a map."""
+    seen = read_clinical(spark, tables_dir, "observations")
+    # Peaks are found for each vital first, so that a stay with very many readings is reduced where they lie.
+    peaks = seen.groupBy("encounter_id", "code").agg(
+        F.max("value").alias("peak"), F.max("patient_id").alias("patient_id"), F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at")
+    )
+    stays = peaks.groupBy("encounter_id").agg(
+        F.max("patient_id").alias("patient_id"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.map_from_entries(F.collect_list(F.struct("code", "peak"))).alias("peaks"),
+    )
+    catalog = clinical_catalog(spark, tables_dir, "stay-vitals")
+    write_table(stays, "intake.stay_vitals", catalog)
+    policy = Policy(
+        "intake.stay_vitals",
+        "release.stay_vitals",
+        "vault.stay_vitals_mapping",
+        columns_masked_but_relative=["encounter_id", "patient_id"],
+        columns_dates_moved_in_tandem=["first_at", "last_at"],
+        scale_date_movement=[-7, 7],
+    )
+    run_policy(catalog, policy, seed=DEMO_SEED, order_by=["encounter_id"])
+    return catalog.read(policy.output_name)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tableveil.plans.policy import Policy, PolicyError, check_policy, validate_policy
+from tableveil.plans.policy import Policy, PolicyError, check_policy, policy_problems, validate_policy
 from tableveil.plans.release import Release, release_table
 from tableveil.session import pins_of_run
 from tableveil.sinks import write_table
@@ -164,3 +164,12 @@ def validation_report(spark: SparkSession, catalog: TableCatalog, policy_table:
         reason = check_policy(policy, catalog.schema_of)
         rows.append((policy.policy_id, reason is None, reason))
     return spark.createDataFrame(rows, schema)
+
+
+def problem_list(spark: SparkSession, catalog: TableCatalog, policy_table: str) -> DataFrame:
+    """One row for each thing wrong with a stored policy: its field and what in it (reads schemas only)."""
+    rows = []
+    for row in catalog.read(policy_table).orderBy("policy_id").collect():
+        policy = Policy.from_row(row)
+        rows += [(policy.policy_id, *problem) for problem in policy_problems(policy, catalog.schema_of)]
+    return spark.createDataFrame(rows, "policy_id long, reason string, field string, item string")

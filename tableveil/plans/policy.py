@@ -62,11 +62,14 @@ _INTEGER = re.compile(r"^[+-]?[0-9]+$")
 
 
 class PolicyError(ValueError):
-    """A policy that cannot be applied; ``reason`` is one of ``REASONS`` or a schema problem."""
+    """A policy that cannot be applied; ``reason`` is one of ``REASONS`` or a schema problem.
 
-    def __init__(self, reason: str, message: str):
+    ``field`` and ``item`` say which field of the policy is at fault and what in it, where that is known.
+    """
+
+    def __init__(self, reason: str, message: str, field: str | None = None, item: str | None = None):
         super().__init__(f"{reason}: {message}")
-        self.reason = reason
+        self.reason, self.field, self.item = reason, field, item
 
 
 def _blank(s: str | None) -> bool:
@@ -201,79 +204,78 @@ def _type_ok(actual: T.DataType, want: T.DataType) -> bool:
     return isinstance(actual, type(want))
 
 
-def check_policy(
+def policy_problems(
     policy: Policy,
     schema_of: Callable[[str], T.StructType | None],
-) -> str | None:
-    """Return the first refusal reason (see ``REASONS``) or None when accepted.
+) -> list[tuple[str, str, str | None]]:
+    """Everything wrong with a policy as (reason, field, item), in the order of ``REASONS``.
 
     ``schema_of`` resolves a table name to its schema, or None when the table
-    does not exist.  Only schemas are read, never data rows.
+    does not exist.  Only schemas are read, never data rows.  Without an input
+    table nothing can be said about its columns, and an unknown column has no
+    wrong type.
     """
+    found: list[tuple[str, str, str | None]] = []
+    schema = None
     if _blank(policy.table_name_input):
-        return "no_input"
-    schema = schema_of(policy.table_name_input)
-    if schema is None:
-        return "missing_table"
-    b = policy.scale_date_movement
-    if b is not None and len(b) not in (0, 2):
-        return "bounds"
-    raw_buckets = list(policy.columns_bucketed or [])
-    if len(raw_buckets) % 2:
-        return "odd_buckets"
-    for i in range(1, len(raw_buckets), 2):
-        w = raw_buckets[i]
-        if w is None or not _INTEGER.match(w.strip()) or int(w) == 0:
-            return "width"
-    bucket_cols = [raw_buckets[i] for i in range(0, len(raw_buckets), 2)]
-    listed = policy.masked + policy.shifted + policy.removed + bucket_cols
-    if len(listed) != len(set(listed)):
-        return "listed_twice"
-    types = {f.name: f.dataType for f in schema.fields}
-    if any(c not in types for c in listed):
-        return "unknown_column"
-    if any(not is_temporal(types[c]) for c in policy.shifted):
-        return "not_temporal"
-    if any(not is_numeric(types[c]) for c in bucket_cols):
-        return "not_numeric"
-    if any(not is_masked_type_ok(types[c]) for c in policy.masked):
-        return "not_orderable"
-    names = [policy.table_name_input.strip(), policy.output_name.strip(), policy.mapping_name.strip()]
-    if len(set(names)) != 3:
-        return "same_table"
-    return None
-
-
-def _culprits(policy: Policy, schema_of: Callable[[str], T.StructType | None], reason: str) -> list[str]:
-    """The columns, names or values that a refusal is about."""
-    buckets = list(policy.columns_bucketed or [])
-    columns, widths = buckets[::2], buckets[1::2]
-    listed = policy.masked + policy.shifted + policy.removed + columns
-    schema = schema_of(policy.table_name_input) if reason not in ("no_input", "missing_table") else None
-    types = {f.name: f.dataType for f in schema.fields} if schema else {}
-    found = {
-        "missing_table": [policy.table_name_input],
-        "bounds": ["scale_date_movement", policy.scale_date_movement],
-        "odd_buckets": ["columns_bucketed", buckets],
-        "width": [f"{c}: {w}" for c, w in zip(columns, widths) if w is None or not _INTEGER.match(w.strip()) or int(w) == 0],
-        "listed_twice": sorted({str(c) for c in listed if listed.count(c) > 1}),
-        "unknown_column": [c for c in listed if c not in types],
-        "not_temporal": [c for c in policy.shifted if c in types and not is_temporal(types[c])],
-        "not_numeric": [c for c in columns if c in types and not is_numeric(types[c])],
-        "not_orderable": [c for c in policy.masked if c in types and not is_masked_type_ok(types[c])],
-        "same_table": [policy.table_name_input, policy.output_name, policy.mapping_name],
-    }.get(reason, [])
-    return [f"({', '.join(map(str, found))})"] if found else []
+        found.append(("no_input", "table_name_input", None))
+    elif (schema := schema_of(policy.table_name_input)) is None:
+        found.append(("missing_table", "table_name_input", policy.table_name_input))
+    bounds, entries = policy.scale_date_movement, list(policy.columns_bucketed or [])
+    if bounds is not None and len(bounds) not in (0, 2):
+        found.append(("bounds", "scale_date_movement", None))
+    if len(entries) % 2:
+        found.append(("odd_buckets", "columns_bucketed", entries[-1]))
+    for column, width in zip(entries[::2], entries[1::2]):
+        if width is None or not _INTEGER.match(width.strip()) or int(width) == 0:
+            found.append(("width", "columns_bucketed", column))
+    lists = {
+        "columns_masked_but_relative": policy.masked,
+        "columns_dates_moved_in_tandem": policy.shifted,
+        "columns_removed": policy.removed,
+        "columns_bucketed": entries[::2],
+    }
+    every = [c for columns in lists.values() for c in columns]
+    found += [("listed_twice", field, c) for field, columns in lists.items() for c in columns if every.count(c) > 1]
+    if schema is not None:
+        types = {f.name: f.dataType for f in schema.fields}
+        found += [("unknown_column", field, c) for field, columns in lists.items() for c in columns if c not in types]
+        for reason, field, fits in (
+            ("not_temporal", "columns_dates_moved_in_tandem", is_temporal),
+            ("not_numeric", "columns_bucketed", is_numeric),
+            ("not_orderable", "columns_masked_but_relative", is_masked_type_ok),
+        ):
+            found += [(reason, field, c) for c in lists[field] if c in types and not fits(types[c])]
+    names = {
+        "table_name_input": policy.table_name_input,
+        "table_name_output": policy.output_name,
+        "table_name_output_mapping": policy.mapping_name,
+    }
+    if _blank(policy.table_name_input):
+        # Without an input there are no default names either.
+        names = {field: getattr(policy, field) for field in names}
+    stripped = {field: name.strip() for field, name in names.items() if not _blank(name)}
+    shared = [name for name in stripped.values() if list(stripped.values()).count(name) > 1]
+    found += [("same_table", field, name) for field, name in stripped.items() if name in shared]
+    return list(dict.fromkeys(found))
+
+
+def check_policy(policy: Policy, schema_of: Callable[[str], T.StructType | None]) -> str | None:
+    """The first refusal reason (see ``REASONS``), or None when the policy is accepted."""
+    problems = policy_problems(policy, schema_of)
+    return problems[0][0] if problems else None
 
 
 def validate_policy(policy: Policy, schema_of: Callable[[str], T.StructType | None]) -> T.StructType:
     """Raise ``PolicyError`` for a refused policy; return the input schema otherwise."""
-    reason = check_policy(policy, schema_of)
-    if reason is not None:
-        raise PolicyError(reason, " ".join(["policy", str(policy.policy_id or ""), "refused", *_culprits(policy, schema_of, reason)]))
+    problems = policy_problems(policy, schema_of)
+    if problems:
+        reason, field, item = problems[0]
+        listed = "; ".join(f"{r} in {f}" + (f": {i}" if i is not None else "") for r, f, i in problems)
+        raise PolicyError(reason, f"policy {policy.policy_id or ''} refused ({listed})", field, item)
     schema = schema_of(policy.table_name_input)
     if any(f.name.lower() == "row_id" for f in schema.fields):
-        raise PolicyError("row_id", "the input already has a row_id column")
+        raise PolicyError("row_id", "the input already has a row_id column", "table_name_input", policy.table_name_input)
     return schema
 
 

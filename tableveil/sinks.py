@@ -126,6 +126,37 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def _parts(spark: SparkSession, path: str) -> list[str]:
+    fs, place = filesystem(spark, path), hadoop_path(spark, path)
+    return [f.getPath().toString() for f in fs.listStatus(place)] if fs.exists(place) else []
+
+
+def add_part(df: DataFrame, path: str) -> None:
+    """Add rows to a table of parts in one step: readers find all of them or none.
+
+    The part is written beside the table and then moved into it, under a number
+    that follows the last one; if another job took that number first, this one fails.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    beside = f"{path}-adding-{uuid.uuid4().hex[:12]}"
+    fs = filesystem(spark, path)
+    try:
+        df.write.parquet(beside)
+        fs.mkdirs(hadoop_path(spark, path))
+        target = hadoop_path(spark, f"{path}/{len(_parts(spark, path)):06d}")
+        if fs.exists(target) or not fs.rename(hadoop_path(spark, beside), target):
+            raise OSError(f"cannot add to {path}")
+    except BaseException:
+        fs.delete(hadoop_path(spark, beside), True)
+        raise
+
+
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of a table of parts; none if it does not exist yet."""
+    found = _parts(spark, path)
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
 def append_table(df: DataFrame, name: str, catalog: TableCatalog) -> str:
     """Add ``df``'s rows to the named table (created when absent); used only for dictionary growth."""
     path = catalog.write_path(name)

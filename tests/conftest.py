@@ -54,6 +54,8 @@ def canon(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(sorted((canon(a), canon(b)) for a, b in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     if isinstance(v, bool):

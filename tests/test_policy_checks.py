@@ -7,11 +7,14 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from tableveil.plans.job import run_policy
-from tableveil.plans.policy import Policy, PolicyError, check_policy
+from tableveil.plans import clinical
+from tableveil.plans.job import load_policy, run_policy, validation_report
+from tableveil.plans.policy import Policy, PolicyError, check_policy, policy_problems
 from tableveil.session import fresh_folder
 from tableveil.sources.tables import TableCatalog
 
+from conftest import data_dir
+
 SCHEMA = T.StructType(
     [
         T.StructField("patient_id", T.LongType()),
@@ -137,3 +140,40 @@ def test_input_with_a_row_id_column_is_refused(spark):
     schema = T.StructType([T.StructField("ROW_ID", T.LongType()), T.StructField("x", T.LongType())])
     with pytest.raises(PolicyError):
         validate_policy(Policy(table_name_input="db.t"), lambda n: schema if n == "db.t" else None)
+
+
+def test_all_problems_are_listed_and_a_run_names_the_first(spark):
+    folder = data_dir("sf0.001")
+    catalog = clinical.clinical_catalog(spark, folder, "problems")
+    problems = clinical.policy_problem_list(spark, folder).collect()
+    assert len(problems) == len(set(problems))
+    first = {}
+    for p in problems:
+        first.setdefault(p.policy_id, p)
+    for row in validation_report(spark, catalog, clinical.POLICIES).collect():
+        assert row.accepted == (row.policy_id not in first)
+        if not row.accepted:
+            assert row.reason == first[row.policy_id].reason
+            with pytest.raises(PolicyError) as refused:
+                run_policy(catalog, load_policy(catalog, clinical.POLICIES, row.policy_id))
+            assert (refused.value.field, refused.value.item) == (first[row.policy_id].field, first[row.policy_id].item)
+    bad = Policy(
+        "clinical.patients", "x.same", "x.same", ["mrn", "nobody"], ["zip5", "mrn"], [1], ["nobody"], ["sex", "0", "created_at"]
+    )
+    assert policy_problems(bad, catalog.schema_of) == [
+        ("bounds", "scale_date_movement", None),
+        ("odd_buckets", "columns_bucketed", "created_at"),
+        ("width", "columns_bucketed", "sex"),
+        ("listed_twice", "columns_masked_but_relative", "mrn"),
+        ("listed_twice", "columns_masked_but_relative", "nobody"),
+        ("listed_twice", "columns_dates_moved_in_tandem", "mrn"),
+        ("listed_twice", "columns_removed", "nobody"),
+        ("unknown_column", "columns_masked_but_relative", "nobody"),
+        ("unknown_column", "columns_removed", "nobody"),
+        ("not_temporal", "columns_dates_moved_in_tandem", "zip5"),
+        ("not_temporal", "columns_dates_moved_in_tandem", "mrn"),
+        ("not_numeric", "columns_bucketed", "sex"),
+        ("not_numeric", "columns_bucketed", "created_at"),
+        ("same_table", "table_name_output", "x.same"),
+        ("same_table", "table_name_output_mapping", "x.same"),
+    ]
