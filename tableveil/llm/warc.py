@@ -36,7 +36,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Keeps a file small enough to be read as one value.
 RECORDS_PER_FILE = 2000
 _CHUNK = 1 << 16
-_START = re.compile(rb"\x1f\x8b\x08|(?<![^\n])WARC/1\.[01]\r\n")
+_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 
 
 def digest(payload: bytes) -> str:
@@ -105,6 +105,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     records.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
+_VERSION_AT_END = re.compile(r"warc/1\.\d$")
+
+
 @dataclass
 class Found:
     """A record, or a gap with the reason why its first byte could not be read."""
@@ -137,7 +140,15 @@ def _parse(data: bytes, start: int) -> Found:
     if head_end < 0:
         raise ValueError("truncated header")
     lines = data[start:head_end].decode("utf-8", "replace").split("\r\n")[1:]
-    fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    named = [(k.strip().lower(), v.strip()) for k, _, v in (line.partition(":") for line in lines)]
+    fields = dict(named)
+    once = [k for k, _ in named if k in ("warc-type", "warc-record-id", "content-length")]
+    if len(once) > len(set(once)) or any(_VERSION_AT_END.search(k) for k, _ in named):
+        # The record ends within its header, and the next one's header follows.
+        raise ValueError("header cut off")
+    if "warc-type" not in fields:
+        # A version line within another header's value, or no record at all.
+        raise ValueError("no record type")
     size = fields.get("content-length", "")
     if not size.isdecimal():
         raise ValueError("no content length")
@@ -167,12 +178,12 @@ def salvage(data: bytes) -> Iterator[Found]:
         try:
             if data.startswith(b"\x1f\x8b", at):
                 content, end = _inflate(data, at)
-                found = _parse(content, 0) if content else None
-                if found and found.end != len(content):
-                    raise ValueError("bytes after the record")
+                found = list(salvage(content))
+                if found and all(f.gap for f in found):
+                    raise ValueError(found[0].gap)
             else:
-                found = _parse(data, at)
-                end = found.end
+                found = [_parse(data, at)]
+                end = found[0].end
         except (ValueError, zlib.error) as e:
             if lost is None:
                 lost, reason = at, str(e)
@@ -183,8 +194,10 @@ def salvage(data: bytes) -> Iterator[Found]:
             if lost is not None:
                 yield Found(lost, at, reason)
                 lost = None
-            found.start, found.end = at, end
-            yield found
+            for one in found:
+                # What lies in a compressed member can only be found through the whole member.
+                one.start, one.end = at, end
+                yield one
         at = end
     if lost is not None:
         yield Found(lost, len(data), reason)

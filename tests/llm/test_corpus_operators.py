@@ -308,6 +308,24 @@ def test_control_strings_survive_formatting(spark):
     assert {k: (v.n_turns, v.loss_chars) for k, v in found.items()} == {1: (3, 7), None: (1, 0), 2: (1, 0)}
 
 
+def test_salvage_finds_the_record_after_a_cut_off_header():
+    first, second = (warc.build_record(i, f"http://host/WARC/1.0/{i}", b"page", None, "2024-01-01T00:00:00Z") for i in (1, 2))
+    head = first.index(b"\r\n\r\n")
+    assert [f.gap for f in warc.salvage(first + second)] == [None, None]
+    for cut in (12, 40, head - 30, head - 3, head):
+        gap, found = warc.salvage(first[:cut] + second)
+        assert gap.gap and (gap.start, gap.end) == (0, cut)
+        assert (found.start, found.end, found.fields["page-id"]) == (cut, cut + len(second), "2")
+
+
+def test_salvage_reads_members_with_several_records():
+    records = [warc.build_record(i, "http://host", b"page", None, "2024-01-01T00:00:00Z") for i in range(5)]
+    member = warc.gzip.compress(b"".join(records))
+    found = list(warc.salvage(member + warc.gzip.compress(b"".join([*records[:2], records[2][:90], *records[3:]]))))
+    assert [f.fields.get("page-id") for f in found] == ["0", "1", "2", "3", "4", "0", "1", None, "3", "4"]
+    assert {(f.start, f.end) for f in found[:5]} == {(0, len(member))} and found[7].gap
+
+
 def test_salvage_recovers_all_other_records(spark):
     records = [warc.build_record(i, f"http://host/{i}", f"page {i} ".encode() * 50, None, "2024-01-01T00:00:00Z") for i in range(20)]
     for pack in (lambda r: r, lambda r: warc.gzip.compress(r)):
