@@ -9,16 +9,17 @@ is decided per stratum, such as a language, from documents labelled good:
   documents, seeing as few rejected ones as the labels show would be unlikely
   (an exact binomial tail).  The first cutoff that fails ends the sequence, so
   trying many costs nothing.
-* In a stratum with many labels each rule has a sequence of its own.  The
-  tolerated false rejections and the chance of a wrong decision are divided
-  among the rules (Bonferroni), so each rule becomes as strict as it can.
-* With fewer labels such small shares prove little or nothing.  There all
-  rules tighten together in one sequence, held against the whole tolerance.
-* Only the number of labels decides between the two, and the chance of a wrong
-  decision is divided among the strata.  So, with confidence ``1 - error``, no
-  stratum loses more than ``false_rejection`` of its good documents to the rules.
-
-A stratum with too few labels even for that (under 144 with four strata)
+* Each rule has a sequence of its own.  The tolerated false rejections and the
+  chance of a wrong decision are divided among the rules (Bonferroni), so with
+  many labels each rule becomes as strict as it can.
+* In one more sequence all rules tighten together, held against the whole
+  tolerance.  With few labels it proves more than the small shares do.
+* In every stratum the sequences that prove more levels decide.  Both kinds
+  have half the chance of a wrong decision, which is divided among the strata
+  as well.  So, with confidence ``1 - error``, no stratum loses more than
+  ``false_rejection`` of its good documents to the rules.
+
+A stratum with too few labels for any cutoff (under 167 with four strata)
 rejects nothing.  Besides, a document fails the base rule if it has under 50
 words or if more than half of its words lie in repeated three-word windows.
 
@@ -29,7 +30,6 @@ words and fail the base rule.  Documents without a stratum form one together.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -199,19 +199,24 @@ def fit_cutoffs(
             lambda s, e: s + F.when(e["key"] < F.col("level"), e["value"]).otherwise(F.lit(0)),
         ),
     )
-    # Twice the labels that prove a cutoff of one rule which rejects none of them.
-    many = 2 * log(error / (len(rules) * strata)) / log(1 - share)
-    together = F.col("rule") == _TOGETHER
-    tried = tried.where(together == (F.col("total") < many))
+    # Each stratum has half the error for cutoffs of single rules and half for one level of all rules.
+    error = error / (2 * strata)
     passes = F.when(
-        together, binomial_tail(F.col("total"), F.col("rejected"), false_rejection) <= error / strata
-    ).otherwise(binomial_tail(F.col("total"), F.col("rejected"), share) <= error / (len(rules) * strata))
+        F.col("rule") == _TOGETHER, binomial_tail(F.col("total"), F.col("rejected"), false_rejection) <= error
+    ).otherwise(binomial_tail(F.col("total"), F.col("rejected"), share) <= error / len(rules))
     first_failed = F.coalesce(F.min(F.when(~passes, F.col("level"))), F.lit(LEVELS + 1))
     proven = tried.groupBy("stratum", "rule").agg((first_failed - 1).alias("level")).where("level > 0")
-    found: dict[str, dict[str, int]] = {}
+    by_stratum: dict[str, dict[str, int]] = {}
     for row in proven.collect():
-        for name in [r.name for r in rules] if row.rule == _TOGETHER else [row.rule]:
-            found.setdefault(name, {})[row.stratum] = row.level
+        by_stratum.setdefault(row.stratum, {})[row.rule] = row.level
+    found: dict[str, dict[str, int]] = {}
+    for name, single in by_stratum.items():
+        together = single.pop(_TOGETHER, 0)
+        # Whichever of the two has proven more levels decides in this stratum.
+        if together * len(rules) > sum(single.values()):
+            single = dict.fromkeys((r.name for r in rules), together)
+        for rule, level in single.items():
+            found.setdefault(rule, {})[name] = level
     return Cutoffs(found)
 
 
