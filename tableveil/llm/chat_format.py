@@ -19,7 +19,7 @@ ends.
 
 Long conversations are cut into pieces of at most ``PIECE`` tokens while they
 stream through, so no conversation has to fit in memory; only a single turn
-has to.  Turns are ordered by number, then role and text; repeated rows stay.
+has to.  Turns are ordered by number, then role and a hash of the text; repeated rows stay.
 Null texts and roles are empty.  Turns without a conversation id form one
 conversation.
 """
