@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import copy
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,6 @@ def release_together(
     frames: dict[str, DataFrame],
     rules: dict[str, Rules],
     seed: str,
-    visits_table: str = "encounters",
 ) -> DataFrame:
     """Write ``release.<table>_all`` and ``vault.<table>_all_mapping`` for every table; return their sizes."""
     spark = catalog.spark
@@ -73,9 +73,10 @@ def release_together(
         PATIENT: shared_dictionary(with_patient, PATIENT, keep_null=True),
         VISIT: shared_dictionary(with_visit, VISIT, keep_null=True),
     }
-    # One patient per visit (pre-aggregated, one row per visit).
+    # One patient per visit (pre-aggregated, one row per visit), whichever table knows it.
+    known = [f.select(VISIT, PATIENT) for f in frames.values() if {VISIT, PATIENT} <= set(f.columns)]
     # Stored before it is joined, so that Spark can split the rows of a frequent visit among tasks.
-    owner = pin(frames[visits_table].groupBy(VISIT).agg(F.max(PATIENT).alias(_OWNER)))
+    owner = pin(reduce(DataFrame.unionByName, known).groupBy(VISIT).agg(F.max(PATIENT).alias(_OWNER)))
     status = []
     for name, df in frames.items():
         r = copy.deepcopy(rules[name])
