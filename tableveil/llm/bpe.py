@@ -38,7 +38,6 @@ from tokenizers import Tokenizer
 WORD_BPE = "word_bpe_49k.json"
 # Words remembered per Python worker before the memory is emptied.
 REMEMBERED = 400_000
-LONGEST_REMEMBERED = 40
 # Documents whose ids are expanded at once, to bound a worker's memory.
 SLICE = 256
 # Characters Python counts as white space and Unicode's White_Space does not.
@@ -98,7 +97,7 @@ class BpeEncoder:
         self._split_added = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self._rules = Tokenizer.from_file(path)
         self._words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self._pieces = _Remembered(self._encode_piece)
+        self._pieces: dict[str, bytes] = {}
         self._chunks = _Remembered(self._encode_chunk)
 
         table = {i: t for t, i in (vocab | added).items()}
@@ -166,23 +165,29 @@ class BpeEncoder:
                 candidate = self._prefix(tokens.pop())
 
     def _encode_piece(self, piece: str) -> bytes:
-        s = piece.encode("utf-8").decode("latin-1")
-        return np.array(self.encode_word(s[:-1] + chr(ord(s[-1]) + _END)), "<u4").tobytes()
+        found = self._pieces.get(piece)
+        if found is None:
+            if len(self._pieces) >= REMEMBERED:
+                self._pieces.clear()
+            s = piece.encode("utf-8").decode("latin-1")
+            ids = self.encode_word(s[:-1] + chr(ord(s[-1]) + _END))
+            found = self._pieces[piece] = np.array(ids, "<u4").tobytes()
+        return found
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids of a run of characters between white space."""
         if chunk.isascii() or max(chunk) < _PLAIN:
             text = chunk.lower()
             if text.isalpha():
-                return self._pieces[text]
+                return self._encode_piece(text)
             if text[:-1].isalpha():
-                return self._pieces[text[:-1]] + self._pieces[text[-1]]
+                return self._encode_piece(text[:-1]) + self._encode_piece(text[-1])
             pieces = self._words.findall(text)
         else:
             # The file's own rules decide how rarer characters are composed, lower-cased and split.
             split = self._rules.pre_tokenizer.pre_tokenize_str(self._rules.normalizer.normalize_str(chunk))
             pieces = [bytes(self._bytes[c] for c in p).decode("utf-8") for p, _ in split]
-        return b"".join(map(self._pieces.__getitem__, pieces))
+        return b"".join(map(self._encode_piece, pieces))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
@@ -200,28 +205,18 @@ class BpeEncoder:
 
 
 class _Remembered(dict):
-    """A dictionary that computes missing values and, when full, forgets those not asked for lately.
-
-    Every half of the limit, its values become the older ones and those before
-    them go; an older value that is asked for again counts as new.  Values of
-    long keys are rarely needed twice and not kept.
-    """
+    """A dictionary that computes missing values and starts afresh when full."""
 
     def __init__(self, compute) -> None:
         super().__init__()
         self._compute = compute
-        self._older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self._older.get(key)
-        if value is None:
-            value = self._compute(key)
-            if len(key) > LONGEST_REMEMBERED:
-                return value
-        if len(self) >= REMEMBERED // 2:
-            self._older = dict(self)
+        if len(self) >= REMEMBERED:
             self.clear()
-        self[key] = value
+        value = self._compute(key)
+        if len(key) <= 40:
+            self[key] = value
         return value
 
 
