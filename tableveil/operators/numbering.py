@@ -9,6 +9,11 @@ reliable checkpoint folder, one count per partition is collected (a list as
 long as the number of partitions, never the data), and each row adds the total
 of the partitions before its own.
 
+Range bounds are sampled rows, and Spark gathers them in one place, so they
+hold only the first ``START`` characters of a text.  Rows of one range are then
+sorted by their whole keys.  Where very many rows start alike, their bounds get
+``LONGER_START`` characters, so that they too are spread over many ranges.
+
 Pinning matters: range bounds are sampled anew by every action and unordered
 ids depend on the scan, so without it a recomputation could attach other ids
 to other rows and detach the mapping from the released table.
@@ -20,12 +25,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableveil.functions.types import holds_map
 from tableveil.session import pin
 
 _MID = "__tv_mid"
 _TIE = "__tv_tie"
+# The first key too long for a range bound, the characters there are for it, and whether all rows that start so are equal.
+_CUT, _ROOM, _SAME = "__tv_cut", "__tv_room", "__tv_same"
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -45,6 +53,8 @@ MAX_RANGE_PARTITIONS = 100_000
 # beyond it they are a broadcast table (bounded by the partition count).
 LITERAL_OFFSETS = 10_000
 _UNKNOWN_SIZE = 2**62
+# Characters of a text in a range bound: usually, and where many rows start alike.
+START, LONGER_START = 64, 1024
 
 
 def _scanned_bytes(df: DataFrame) -> int:
@@ -108,7 +118,7 @@ def _with_tie_break(df: DataFrame) -> DataFrame:
 
 
 def order_columns(df: DataFrame, columns: list[str] | None = None) -> list[Column]:
-    """Ascending, NULL-first sort keys over ``columns`` (default: all, in schema order).
+    """Sort keys over ``columns`` (default: all, in schema order).
 
     Spark's ordering is the one the release promises: strings by code point
     (UTF-8 bytes), -0.0 equal to 0.0, NaN above every number, arrays element by
@@ -116,7 +126,59 @@ def order_columns(df: DataFrame, columns: list[str] | None = None) -> list[Colum
     JSON text.
     """
     names = df.columns if columns is None else columns
-    return [_sortable(df, c).asc_nulls_first() for c in names]
+    return [_sortable(df, c) for c in names]
+
+
+def _short_keys(keys: list[Column], texts: list[int], room: Column) -> tuple[Column, list[Column]]:
+    """Which key is the first that has no ``room``, and short forms of all keys up to there.
+
+    Rows that differ in their short keys are in the order of their whole keys.
+    The keys at ``texts`` are cut; the column ``_CUT`` must hold the first result.
+    """
+    first = F.coalesce(*[F.when(F.length(keys[i]) > room, i) for i in texts], F.lit(len(keys)))
+    short = []
+    for i, key in enumerate(keys):
+        piece = F.substring(key, F.lit(1), room) if i in texts else key
+        short.append(F.when(F.col(_CUT) >= i, piece))
+        if i in texts:
+            # A text that ends here comes before those that go on.
+            short.append(F.col(_CUT) == i)
+    return first, short
+
+
+def _with_range_keys(df: DataFrame, keys: list[Column], partitions: int) -> tuple[DataFrame, list[Column]]:
+    """``df`` with a position for each row, and short keys that spread its rows evenly over ranges.
+
+    Rows that tie on every key are interchangeable, so the position may break
+    the tie: a run of identical rows (even a third of the table) is then spread
+    over range partitions instead of one.
+    """
+    types = [f.dataType for f in df.select(*[k.alias(f"k{i}") for i, k in enumerate(keys)]).schema.fields]
+    texts = [i for i, kind in enumerate(types) if kind in (T.StringType(), T.BinaryType())]
+    keyed = _with_tie_break(df)
+    if not texts:
+        return keyed, [*keys, F.col(_TIE)]
+    first, short = _short_keys(keys, texts, F.lit(START))
+    start, whole = F.xxhash64(*short), F.xxhash64(*keys)
+    # A start that would overfill a range is among the most frequent ones, as many as there are ranges.
+    frequent = (
+        df.withColumn(_CUT, first)
+        .where(F.col(_CUT) < len(keys))
+        .groupBy(start.alias("start"))
+        .agg(F.count(F.lit(1)).alias("n"), (F.min(whole) == F.max(whole)).alias("identical"))
+        .where("n > 1")
+        .orderBy(F.desc("n"))
+        .limit(min(partitions, LITERAL_OFFSETS))
+        .collect()
+    )
+    keyed, uncut = keyed.withColumn(_CUT, first), F.col(_CUT) == len(keys)
+    if frequent:
+        same = start.isin([r["start"] for r in frequent if r["identical"]])
+        more = start.isin([r["start"] for r in frequent if not r["identical"]])
+        keyed = keyed.select("*", same.alias(_SAME), F.when(more, LONGER_START).otherwise(START).alias(_ROOM))
+        first, short = _short_keys(keys, texts, F.col(_ROOM))
+        keyed, uncut = keyed.withColumn(_CUT, first), uncut | F.col(_SAME)
+    return keyed, [*short, F.when(uncut, F.col(_TIE))]
 
 
 def number_rows(
@@ -127,7 +189,7 @@ def number_rows(
     keep: list[str] | None = None,
     sums: dict[str, Column] | None = None,
 ) -> Numbered:
-    """Add ``id_col`` = 1..N, in ``order_by`` order when given, and pin the result.
+    """Add ``id_col`` = 1..N, in ascending order of ``order_by`` (NULL first) when given, and pin the result.
 
     With ``order_by`` the ids are repeatable across runs as long as rows that
     tie on every key are identical.  Without it no shuffle or sort happens and
@@ -137,13 +199,9 @@ def number_rows(
     pinned rows totalled in the same pass that counts the partitions.
     """
     if order_by:
-        # Rows that tie on every key are interchangeable, so the scan position
-        # may break the tie: a run of identical rows (even a third of the
-        # table) is then spread over range partitions instead of one.
-        keyed = _with_tie_break(df)
-        keys = [*order_by, F.col(_TIE).asc()]
-        staged = keyed.repartitionByRange(num_partitions or range_partitions(df), *keys)
-        staged = staged.sortWithinPartitions(*keys)
+        partitions = num_partitions or range_partitions(df)
+        keyed, bounds = _with_range_keys(df, order_by, partitions)
+        staged = keyed.repartitionByRange(partitions, *bounds).sortWithinPartitions(*order_by, _TIE)
     else:
         staged = df
     kept = df.columns if keep is None else [c for c in df.columns if c in set(keep)]

@@ -30,7 +30,7 @@ def _digits(number: Column) -> Column:
 
 def _keys_for(fresh: DataFrame, issued: DataFrame) -> DataFrame:
     """Keys of new values (``value``), which lie between the ``issued`` ones (``value`` and ``key``)."""
-    order = [F.col("value").asc()]
+    order = [F.col("value")]
     new = number_rows(fresh, order, id_col="new_rank").df
     old = number_rows(issued.select("value", "key"), order, id_col="old_rank").df
     every = number_rows(fresh.unionByName(issued.select("value")), order, id_col="rank").df

@@ -66,7 +66,7 @@ def build_dictionary(df: DataFrame, column: str, values: DataFrame | None = None
     value_len = F.coalesce(F.octet_length(F.col(VALUE)), F.lit(0)) if width is None else F.lit(0)
     numbered = number_rows(
         grouped,
-        [F.col(VALUE).asc_nulls_first()],
+        [F.col(VALUE)],
         id_col=ID,
         sums={
             "rows": F.col(COUNT),
@@ -121,7 +121,7 @@ def build_dictionaries(df: DataFrame, columns: list[str]) -> dict[str, Dictionar
         sums[f"nulls{i}"] = F.when(mine & F.col(fields[i]).isNull(), 1).otherwise(0)
         if _value_width(types[c]) is None:
             sums[f"bytes{i}"] = F.when(mine, F.coalesce(F.octet_length(F.col(fields[i])), F.lit(0))).otherwise(0)
-    order = [F.col(slot).asc()] + [F.col(f).asc_nulls_first() for f in fields]
+    order = [F.col(c) for c in (slot, *fields)]
     numbered = number_rows(grouped, order, id_col=ID, sums=sums)
     totals = numbered.sums
     out, start = {}, 0

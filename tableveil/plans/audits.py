@@ -107,7 +107,7 @@ def masking_consistency(paired: DataFrame, columns: list[str]) -> DataFrame:
     parts = []
     for c in columns:
         pairs = paired.groupBy(_orig(c).alias("v"), _rel(c).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-        ranked = number_rows(pairs, [F.col("v").asc_nulls_first(), F.col("id").asc_nulls_first()], "pos").df
+        ranked = number_rows(pairs, [F.col("v"), F.col("id")], "pos").df
         stats = ranked.agg(
             F.count(F.lit(1)).alias("n_pairs"),
             (F.countDistinct("v") + F.max(F.when(F.col("v").isNull(), 1).otherwise(0))).alias("n_values"),

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tableveil.operators.numbering import Numbered
 from tableveil.plans.policy import Policy, PolicyError, check_policy, policy_problems, validate_policy
-from tableveil.plans.release import Release, release_table
+from tableveil.plans.release import Release, number_input, release_table
 from tableveil.session import pins_of_run
 from tableveil.sinks import write_table
 from tableveil.sources.tables import TableCatalog
@@ -60,6 +61,7 @@ def run_policy(
     order_by: str | list[str] | None = "all",
     sort_output: bool = False,
     keep_pins: bool = False,
+    numbered: Numbered | None = None,
 ) -> JobResult:
     """De-identify the policy's input and write release and mapping.
 
@@ -69,12 +71,13 @@ def run_policy(
     columns), so nothing is held in executor memory between the two writes.
     The pinned copies, which hold raw values, are deleted after both writes
     unless ``keep_pins`` is set (for audits that read ``release.paired``).
+    ``numbered`` is the input if its rows have been numbered before.
     """
     validate_policy(policy, catalog.schema_of)
     refuse_shared_target(catalog, policy)
     df = catalog.read(policy.table_name_input)
     with pins_of_run(catalog.spark, keep=keep_pins):
-        rel = release_table(df, policy, seed=seed, order_by=order_by)
+        rel = release_table(df, policy, seed=seed, order_by=order_by, numbered=numbered)
         mapping_rows = None
         if rel.mapping is not None:
             write_table(rel.mapping, policy.mapping_name, catalog)
@@ -131,21 +134,31 @@ def run_all_policies(
     """Run every stored policy in ``policy_id`` order; a refused one writes nothing.
 
     Returns one status row per policy.  One refusal does not stop the others.
+    The rows of an input are numbered once for all its policies.
     """
     stored = catalog.read(policy_table).orderBy("policy_id").collect()  # the policy rows, not data
+    policies = [Policy.from_row(row) for row in stored]
     results = []
-    for row in stored:
-        policy = Policy.from_row(row)
-        reason = check_policy(policy, catalog.schema_of)
-        if reason is not None:
-            results.append((policy.policy_id, "refused", None, None, None))
-            continue
-        try:
-            r = run_policy(catalog, policy, seed=seed, order_by=order_by)
-        except PolicyError:
-            results.append((policy.policy_id, "refused", None, None, None))
-            continue
-        results.append((policy.policy_id, "written", r.output_table, r.output_rows, r.mapping_rows))
+    inputs: dict[str, Numbered] = {}
+    with pins_of_run(spark):
+        for policy in policies:
+            try:
+                validate_policy(policy, catalog.schema_of)
+                refuse_shared_target(catalog, policy)
+            except PolicyError:
+                results.append((policy.policy_id, "refused", None, None, None))
+                continue
+            place = catalog.stored_at(policy.table_name_input)
+            if place not in inputs:
+                df = catalog.read(policy.table_name_input)
+                others = [p for p in policies if p.table_name_input == policy.table_name_input and not check_policy(p, catalog.schema_of)]
+                unused = set.intersection(*(set(p.removed) for p in others))
+                inputs[place] = number_input(df, order_by, keep=[c for c in df.columns if c not in unused])
+            r = run_policy(catalog, policy, seed=seed, order_by=order_by, numbered=inputs[place])
+            results.append((policy.policy_id, "written", r.output_table, r.output_rows, r.mapping_rows))
+            # A later policy may read what this one has written.
+            for written in (policy.output_name, policy.mapping_name):
+                inputs.pop(catalog.stored_at(written, written=True), None)
     return spark.createDataFrame(results, BATCH_SCHEMA)
 
 

@@ -173,12 +173,13 @@ def release_table(
     policy: Policy | Rules,
     seed: str | None = None,
     order_by: str | list[str] | None = "all",
+    numbered: Numbered | None = None,
 ) -> Release:
-    """Number ``df`` and apply the policy's rules; nothing is written."""
+    """Number ``df``, unless it comes ``numbered``, and apply the policy's rules; nothing is written."""
     rules = policy if isinstance(policy, Rules) else Rules.of(policy)
     removed = set(rules.removed)
     keep = [c for c in df.columns if c not in removed]
-    numbered = number_input(df, order_by, keep=keep)
+    numbered = numbered or number_input(df, order_by, keep=keep)
     return apply_rules(numbered.df, rules, seed=seed, rows=numbered.count, input_schema=df.schema)
 
 

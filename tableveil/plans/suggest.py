@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableveil.functions.types import holds_map
 from tableveil.plans.policy import Policy
-from tableveil.plans.profiling import column_profile
+from tableveil.session import pin
 
 
 def type_family(dt: T.DataType) -> str:
@@ -40,21 +41,28 @@ def _band(share: Column) -> Column:
 
 def table_features(name: str, df: DataFrame) -> DataFrame:
     """Profile features of every column of one table."""
-    families = {f.name: type_family(f.dataType) for f in df.schema.fields}
-    fam = F.create_map(*[x for k, v in families.items() for x in (F.lit(k), F.lit(v))])
-    prof = column_profile(df)
-    return prof.select(
-        F.lit(name).alias("table_name"),
-        "column_name",
-        fam[F.col("column_name")].alias("type_family"),
-        _band(F.col("distinct_share")).alias("distinct_band"),
-        (F.col("n_null") / F.col("n_rows")).alias("null_share"),
-    )
+    about = []
+    for f in df.schema.fields:
+        column = F.col(f"`{f.name}`")
+        # Estimates tell the bands apart and need no shuffle of values.
+        value = F.to_json(F.struct(column)) if holds_map(f.dataType) else column
+        known = F.count(column)
+        kinds = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(value)), F.lit(14)))
+        about.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.lit(type_family(f.dataType)).alias("type_family"),
+                _band(F.when(known > 0, kinds / known)).alias("distinct_band"),
+                (1 - known / F.nullif(F.count(F.lit(1)), F.lit(0))).alias("null_share"),
+            )
+        )
+    return df.agg(F.array(*about).alias("about")).select(F.lit(name).alias("table_name"), F.inline("about"))
 
 
 def suggest_rules(spark: SparkSession, tables: dict[str, DataFrame], policies: list[Policy]) -> DataFrame:
     """One suggested rule per column of every table in ``tables`` (keyed by policy input name)."""
-    features = reduce(DataFrame.unionByName, [table_features(n, df) for n, df in tables.items()])
+    # Stored, since every vote reads it.
+    features = pin(reduce(DataFrame.unionByName, [table_features(n, df) for n, df in tables.items()]))
     labels = []
     for p in policies:
         if p.table_name_input not in tables:

@@ -42,7 +42,7 @@ def _new_entries(values: DataFrame, column: str, known: DataFrame) -> DataFrame:
     start = known.where(F.col("column_name") == column).agg(
         F.coalesce(F.max(F.col("de_id_value").cast("long")), F.lit(0)).alias("m")
     ).first()["m"]
-    numbered = number_rows(fresh, [F.col(VALUE).asc_nulls_first()], id_col=ID).df
+    numbered = number_rows(fresh, [F.col(VALUE)], id_col=ID).df
     return numbered.select(
         F.lit(column).alias("column_name"),
         as_text(F.col(VALUE), dt).alias("original_value"),

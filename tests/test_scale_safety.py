@@ -94,6 +94,30 @@ def test_identical_rows_spread_over_partitions(spark):
     assert max(r["count"] for r in per_part) < 3000
 
 
+def test_long_texts_are_ordered_whole_but_cut_in_range_bounds(spark):
+    # Made-up notes: a long shared heading, endings that differ late, some repeated rows, and a prefix of another note.
+    heading = "Discharge summary of the ward. " * 10
+    notes = [f"{heading}{i % 700:04d} {'x' * (i % 90)}" for i in range(4000)] + [heading, heading[:64], heading[:65], "", None]
+    same = ["y" * 3000] * 2000
+    df = spark.createDataFrame([(t, i % 3) for i, t in enumerate(notes)] + [(t, 1) for t in same], "note string, k int").repartition(4)
+    n = number_rows(df, order_columns(df), num_partitions=8)
+    got = n.df.orderBy("row_id").collect()
+    assert [r.row_id for r in got] == list(range(1, df.count() + 1))
+    expected = sorted(((r.note, r.k) for r in df.collect()), key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    assert [(r.note, r.k) for r in got] == expected
+    # The upper bits of the position name the range that a row was in.
+    ranges = _range_sizes(df)
+    assert max(ranges) < 2000 and len(ranges) >= 7
+
+
+def _range_sizes(df):
+    from tableveil.operators.numbering import _with_range_keys
+
+    keyed, bounds = _with_range_keys(df, order_columns(df), 8)
+    assert all(len(v) <= 1024 for r in keyed.select(*[b.alias(f"b{i}") for i, b in enumerate(bounds)]).distinct().collect() for v in r if isinstance(v, str))
+    return [r["count"] for r in keyed.repartitionByRange(8, *bounds).groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_one_pass_dictionaries_equal_single_column_ones(spark):
     from tableveil.operators.pseudonymize import VALUE, ID, build_dictionaries
 
