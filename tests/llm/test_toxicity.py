@@ -57,3 +57,14 @@ def test_words_and_stems_have_buckets_of_their_own(monkeypatch):
     text = "one two  three " * 9
     monkeypatch.setattr(toxicity, "STRETCH", 7)
     assert [w.tolist() for part in read_words(text) for w in part] == word_buckets(text).tolist()
+
+
+def test_every_labelled_text_counts(spark):
+    # Made-up texts; "gnarl" and the numbered words stand for insults, each of which only one text holds.
+    toxic = [f"the river is a gnarl and vex{i:05d}q to all" for i in range(3000)]
+    rows = [(i, t, int(i < 3000)) for i, t in enumerate(toxic + [f"the river and town {i}" for i in range(600)])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(documents, documents.select("doc_id", "toxic"), share_size=1000)
+    insults = [word_buckets(f"vex{i:05d}q")[0, 0] for i in range(3000)]
+    # All but the fifth that finds the turning points; words that share a bucket change little.
+    assert 0.75 < (model.network.words[insults] != 0).any(axis=1).mean() < 0.85
