@@ -39,11 +39,12 @@ _LOW_BITS = (1 << 33) - 1
 
 @dataclass(frozen=True)
 class Numbered:
-    """A pinned DataFrame with an id column, how many rows it holds, and totals of ``sums``."""
+    """A pinned DataFrame with an id column, how many rows it holds, totals of ``sums``, and the column that orders it first."""
 
     df: DataFrame
     count: int
     sums: dict | None = None
+    leading: str | None = None
 
 
 # Upper bound on range partitions: beyond it partitions grow (100 TB gives 1 GB each) and sorting spills,

@@ -13,6 +13,10 @@ Looking values up is an equi-join of the data with the dictionary:
   holding more than a share of the rows (and NULL) are resolved through a
   broadcast of just those values, and their rows are spread over salted join
   keys that match nothing, so no single task receives a hot value's rows.
+
+Rows numbered in the order of a column need no join on its values: a row's
+pseudonym is the number of values that begin at or before it.  One bit per row
+marks where a value begins, which is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -23,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableveil.operators.numbering import number_rows
+from tableveil.operators.numbering import Numbered, number_rows
+from tableveil.session import pin
 
 VALUE = "__tv_value"
 ID = "__tv_id"
@@ -32,11 +37,17 @@ COUNT = "__tv_rows"
 # A dictionary is broadcast only below both bounds.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Rows whose marks are broadcast as one piece, and how many pieces one bitmap of Spark's makes.
+_PIECE_ROWS, _PIECES = 512, 64
+_PIECE, _BEFORE, _MARKS = "__tv_piece", "__tv_before", "__tv_marks"
 
 
 @dataclass(frozen=True)
 class Dictionary:
-    """Pinned ``(value, id, rows)`` table of one column; ids run 1..size."""
+    """``(value, id, rows)`` table of one column; ids run 1..size.
+
+    ``marks`` tell where each value begins, if the rows are numbered in the order of the column.
+    """
 
     column: str
     values: DataFrame
@@ -44,6 +55,12 @@ class Dictionary:
     rows: int
     value_bytes: int
     has_null: bool
+    marks: DataFrame | None = None
+
+    @property
+    def is_small(self) -> bool:
+        """Whether looking up values in it moves no rows of the data."""
+        return self.marks is not None or (self.size <= BROADCAST_MAX_ROWS and self.value_bytes <= BROADCAST_MAX_BYTES)
 
 
 def _value_width(dt: T.DataType) -> int | None:
@@ -143,6 +160,59 @@ def build_dictionaries(df: DataFrame, columns: list[str]) -> dict[str, Dictionar
     return out
 
 
+def marks_fit(rows: int) -> bool:
+    """Whether the marks of so many numbered rows are small enough to broadcast."""
+    pieces = rows // _PIECE_ROWS + _PIECES
+    return pieces <= BROADCAST_MAX_ROWS and pieces * (_PIECE_ROWS // 8 + 16) <= BROADCAST_MAX_BYTES
+
+
+def leading_dictionary(numbered: Numbered, id_col: str) -> Dictionary:
+    """The dictionary of the column that orders the numbered rows first."""
+    column, first = numbered.leading, "__tv_first"
+    value = F.col(f"`{column}`").alias(VALUE)
+    begins = numbered.df.groupBy(value).agg(F.min(id_col).alias(first), F.count(F.lit(1)).alias(COUNT))
+    width = _value_width(begins.schema[VALUE].dataType)
+    bitmaps = pin(
+        begins.groupBy(F.bitmap_bucket_number(first).alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(first)).alias("bits"),
+            F.count(F.lit(1)).alias("n"),
+            F.max(F.col(VALUE).isNull()).alias("has_null"),
+            F.sum(F.lit(0) if width else F.coalesce(F.octet_length(VALUE), F.lit(0))).alias("bytes"),
+        )
+    )
+    totals = bitmaps.drop("bits").orderBy("bucket").collect()  # one row for 32,768 rows of the data
+    starts, size = [], 0
+    for r in totals:
+        starts.append((r["bucket"], size))
+        size += r["n"]
+    offsets = numbered.df.sparkSession.createDataFrame(starts, "bucket bigint, start bigint")
+    i = F.col("i")
+    skipped = i * (_PIECE_ROWS // 8)
+    marks = (
+        bitmaps.join(F.broadcast(offsets), "bucket")
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(_PIECES - 1))).alias("i"))
+        .select(
+            ((F.col("bucket") - 1) * _PIECES + i).alias(_PIECE),
+            (F.col("start") + F.bitmap_count(F.substring("bits", F.lit(1), skipped))).alias(_BEFORE),
+            F.substring("bits", skipped + 1, F.lit(_PIECE_ROWS // 8)).alias(_MARKS),
+        )
+    )
+    values = _by_position(begins, marks, F.col(first), ID).select(VALUE, ID, COUNT)
+    value_bytes = sum(r["bytes"] for r in totals) + size * (width or 16)
+    return Dictionary(column, values, size, numbered.count, value_bytes, any(r["has_null"] for r in totals), marks)
+
+
+def _by_position(df: DataFrame, marks: DataFrame, row_id: Column, out_col: str) -> DataFrame:
+    """Add ``out_col``: how many values begin at or before the row."""
+    place = (row_id - 1).bitwiseAND(F.lit(_PIECE_ROWS - 1)).cast("int")
+    whole, rest = F.shiftright(place, 3), place.bitwiseAND(F.lit(7))
+    last = F.conv(F.hex(F.substring(_MARKS, whole + 1, F.lit(1))), 16, 10).cast("int")
+    up_to_row = F.element_at(F.array(*[F.lit(2 ** (n + 1) - 1) for n in range(8)]), rest + 1)
+    found = F.col(_BEFORE) + F.bitmap_count(F.substring(_MARKS, F.lit(1), whole)) + F.bit_count(last.bitwiseAND(up_to_row))
+    piece = F.floor((row_id - 1) / _PIECE_ROWS)
+    return df.join(F.broadcast(marks), piece == F.col(_PIECE), "left").withColumn(out_col, found).drop(_PIECE, _BEFORE, _MARKS)
+
+
 def lookup(
     df: DataFrame,
     dictionary: Dictionary,
@@ -152,12 +222,16 @@ def lookup(
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
     salt_buckets: int | None = None,
+    row_id: Column | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the dictionary id of ``df[column]`` (NULL looks up NULL's id).
 
     Values missing from the dictionary give NULL.  ``salt_key`` spreads hot
-    rows over tasks (default: a hash of all columns).
+    rows over tasks (default: a hash of all columns).  ``row_id`` is the number
+    of a row among those that the dictionary was made from, if ``df`` has it.
     """
+    if dictionary.marks is not None and row_id is not None:
+        return _by_position(df, dictionary.marks, row_id, out_col)
     c = F.col(f"`{column}`")
     spark = df.sparkSession
     if dictionary.size <= broadcast_max_rows and dictionary.value_bytes <= broadcast_max_bytes:

@@ -5,10 +5,12 @@ Plan shape, for N rows, C columns and M masked columns:
 1. number the rows 1..N (one range shuffle, pinned);
 2. build one dictionary per masked column (pre-aggregated distinct values,
    numbered and pinned);
-3. one ``select`` computes every column: pseudonym lookups (broadcast when the
-   dictionary is bounded, otherwise salted shuffle joins), the shift with one
-   draw per row, typed NULLs and buckets.  Unlisted columns pass through with
-   no join at all.
+3. one ``select`` computes every column: pseudonym lookups, the shift with one
+   draw per row, typed NULLs and buckets.  Unlisted columns pass through.
+
+Lookups in bounded dictionaries are broadcast joins.  Larger ones shuffle, once
+for each column, so they are done on the masked columns alone; the pseudonyms
+found are pinned, serve the mapping, and join the whole rows by row id.
 
 The mapping lists, per row and masked column, the original value as text and
 its pseudonym; it is read from the same pinned ids as the released table.
@@ -17,7 +19,7 @@ its pseudonym; it is read from the same pinned ids as the released table.
 from __future__ import annotations
 
 import secrets
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +28,14 @@ from pyspark.sql import types as T
 from tableveil.functions.draws import day_offset, uniform_draw
 from tableveil.functions.rules import as_text, bucket_value, shift_value, suppressed
 from tableveil.operators.numbering import Numbered, number_rows, order_columns
-from tableveil.operators.pseudonymize import Dictionary, build_dictionaries, lookup
+from tableveil.operators.pseudonymize import Dictionary, build_dictionaries, leading_dictionary, lookup, marks_fit
 from tableveil.plans.policy import Policy
+from tableveil.session import pin
 
 # Suffix of released values in ``Release.paired``, which holds each row's
 # original and released values side by side for audits.
 RELEASED = "__released"
+_DAYS = "__tv_days"
 
 MAPPING_SCHEMA = T.StructType(
     [
@@ -83,14 +87,17 @@ def number_input(
     id_col: str = "row_id",
     keep: list[str] | None = None,
 ) -> Numbered:
-    """Number the input rows, ordered by all columns (default), some, or none."""
-    if order_by == "all":
-        keys = order_columns(df)
-    elif order_by is None:
-        keys = None
-    else:
-        keys = order_columns(df, [order_by] if isinstance(order_by, str) else list(order_by))
-    return number_rows(df, keys, id_col, keep=keep)
+    """Number the input rows, ordered by all columns (default), some, or none.
+
+    Rows that differ only in the last sort columns are the same rows if ``keep``
+    leaves those columns out, so these are neither sorted by nor moved.
+    """
+    if order_by is None:
+        return number_rows(df, None, id_col, keep=keep)
+    names = df.columns if order_by == "all" else [order_by] if isinstance(order_by, str) else list(order_by)
+    while keep is not None and len(names) > 1 and names[-1] not in keep:
+        names = names[:-1]
+    return replace(number_rows(df, order_columns(df, names), id_col, keep=keep), leading=names[0])
 
 
 def apply_rules(
@@ -102,6 +109,8 @@ def apply_rules(
     offset_key: Column | None = None,
     id_col: str = "row_id",
     input_schema: T.StructType | None = None,
+    leading: str | None = None,
+    linked: DataFrame | None = None,
 ) -> Release:
     """Apply ``rules`` to a numbered table (``id_col`` first, then the input columns).
 
@@ -110,6 +119,8 @@ def apply_rules(
     secret is drawn, so a release cannot be undone from the published row ids.
     ``input_schema`` gives the input's columns when removed columns were left
     out of the numbered copy; they are released as typed NULLs all the same.
+    ``leading`` names the column that ``numbered`` is ordered by first, if any.
+    ``linked`` holds the numbered rows with further columns for ``offset_key``.
     """
     if seed is None:
         seed = secrets.token_hex(16)
@@ -119,17 +130,29 @@ def apply_rules(
     types = {f.name: f.dataType for f in schema.fields}
     present = set(numbered.columns)
     missing = [c for c in rules.masked if c not in dictionaries]
+    if leading in missing and rows and marks_fit(rows):
+        dictionaries[leading] = leading_dictionary(Numbered(numbered, rows, leading=leading), id_col)
+        missing.remove(leading)
     dictionaries.update(build_dictionaries(numbered, missing))
 
-    wide = numbered
-    id_cols = {}
-    for i, c in enumerate(rules.masked):
-        id_cols[c] = f"__tv_id_{i}"
-        wide = lookup(wide, dictionaries[c], c, id_cols[c], salt_key=F.xxhash64(F.col(id_col)))
-
     lo, hi = rules.bounds
     key = offset_key if offset_key is not None else F.col(id_col)
     days = day_offset(uniform_draw(seed, key), lo, hi) if rules.shifted else None
+    id_cols = {c: f"__tv_id_{i}" for i, c in enumerate(rules.masked)}
+
+    def looked_up(df: DataFrame) -> DataFrame:
+        for c, found in id_cols.items():
+            df = lookup(df, dictionaries[c], c, found, salt_key=F.xxhash64(F.col(id_col)), row_id=F.col(id_col))
+        return df
+
+    if linked is None and all(dictionaries[c].is_small for c in rules.masked):
+        wide = masks = looked_up(numbered)
+    else:
+        drawn = [] if days is None or offset_key is None else [days.alias(_DAYS)]
+        narrow = (numbered if linked is None else linked).select(id_col, *[F.col(f"`{c}`") for c in rules.masked], *drawn)
+        masks = pin(looked_up(narrow))
+        wide = numbered.join(masks.drop(*rules.masked), id_col)
+        days = F.col(_DAYS) if drawn else days
     removed = set(rules.removed)
     shifted = set(rules.shifted)
     widths = dict(rules.buckets)
@@ -159,7 +182,7 @@ def apply_rules(
                 for c in rules.masked
             ]
         )
-        mapping = wide.select(F.col(id_col).alias("row_id"), F.inline(entries))
+        mapping = masks.select(F.col(id_col).alias("row_id"), F.inline(entries))
     paired = wide.select(
         F.col(id_col),
         *[F.col(f"`{c}`") for c in input_cols if c in present],
@@ -180,7 +203,7 @@ def release_table(
     removed = set(rules.removed)
     keep = [c for c in df.columns if c not in removed]
     numbered = numbered or number_input(df, order_by, keep=keep)
-    return apply_rules(numbered.df, rules, seed=seed, rows=numbered.count, input_schema=df.schema)
+    return apply_rules(numbered.df, rules, seed=seed, rows=numbered.count, input_schema=df.schema, leading=numbered.leading)
 
 
 def apply_policy(

@@ -205,3 +205,37 @@ def test_stored_entries_carry_the_rows_of_a_batch(spark):
     found = _text_dictionary(entries, "v", batch, "t")
     assert {(r[VALUE], r[ID], r[COUNT]) for r in found.values.collect()} == {("hot", 3, 30), ("rare", 2, 1), (None, 1, 2)}
     assert (found.size, found.rows, found.has_null) == (3, 33, True)
+
+
+def test_pseudonyms_of_the_leading_column_come_from_row_positions(spark):
+    from tableveil.operators.pseudonymize import COUNT, ID, VALUE, leading_dictionary
+
+    # Visits of one to three rows, one of 2,000 rows and some rows without a visit, over more than two bitmaps of 32,768 rows.
+    row = F.col("id")
+    visit = F.when(row < 700, None).when(row < 2700, "v").otherwise(F.concat(F.lit("v"), (row - F.pmod(row, row % 3 + 1)).cast("string")))
+    df = spark.range(70_000).select(visit.alias("a.visit"), (row % 7).alias("k"), F.lit("note").alias("note"))
+    n = number_input(df, "all", keep=["a.visit", "k"])
+    leading, plain = leading_dictionary(n, "row_id"), build_dictionary(df, "a.visit")
+    entries = lambda d: _rows(d.values.where(F.col(VALUE).isNotNull()).select(VALUE, ID, COUNT))
+    assert entries(leading) == entries(plain)
+    same = ("size", "rows", "value_bytes", "has_null")
+    assert [getattr(leading, f) for f in same] == [getattr(plain, f) for f in same]
+    found = lookup(n.df, leading, "a.visit", "by_place", row_id=F.col("row_id"))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert lookup(found, plain, "a.visit", "by_value").where("not by_place <=> by_value").isEmpty()
+
+
+def test_large_dictionaries_move_whole_rows_once_and_give_the_same_release(spark, monkeypatch):
+    from tableveil.operators import pseudonymize
+
+    enc = spark.read.parquet(f"{data_dir('sf0.001')}/encounters.parquet")
+    rules = Rules(masked=["patient_id", "encounter_id"], shifted=["admission_date"], bounds=(-30, 30), removed=["discharge_note"])
+    small = release_table(enc, rules, seed="s")
+    monkeypatch.setattr(pseudonymize, "BROADCAST_MAX_ROWS", 0)
+    large = release_table(enc, rules, seed="s")
+    assert _rows(large.output) == _rows(small.output)
+    order = ["row_id", "column_name"]
+    assert large.mapping.orderBy(*order).collect() == small.mapping.orderBy(*order).collect()
+    # The mapping reads pseudonyms that were looked up once; whole rows meet them in one join, by row id.
+    assert "Exchange" not in large.mapping._jdf.queryExecution().executedPlan().toString()
+    assert large.output._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
