@@ -80,7 +80,7 @@ def release_together(
     status = []
     for name, df in frames.items():
         r = copy.deepcopy(rules[name])
-        n = number_input(df, "all")
+        n = number_input(df, "all", keep=[c for c in df.columns if c not in r.removed])
         numbered = n.df
         own = F.col(PATIENT) if PATIENT in df.columns else F.lit(None).cast("long")
         if VISIT in df.columns:
@@ -97,10 +97,13 @@ def release_together(
             F.col("row_id").cast("string"),
         )
         shared = {c: d for c, d in dictionaries.items() if c in r.masked}
-        rel = apply_rules(numbered, r, seed=seed, rows=n.count, offset_key=key, dictionaries=shared)
+        rel = apply_rules(
+            n.df, r, seed=seed, rows=n.count, offset_key=key, dictionaries=shared,
+            input_schema=df.schema, leading=n.leading, linked=numbered,
+        )
         if rel.mapping is not None:
             write_table(rel.mapping, f"vault.{name}_all_mapping", catalog)
-        write_table(rel.output.drop(_OWNER), f"release.{name}_all", catalog)
+        write_table(rel.output, f"release.{name}_all", catalog)
         status.append((name, f"release.{name}_all", n.count, n.count * len(r.masked)))
     return spark.createDataFrame(
         status, "table_name string, output_table string, output_rows bigint, mapping_rows bigint"
