@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableveil.functions.types import holds_map
-from tableveil.session import pin
+from tableveil.session import codec, pin
 
 _MID = "__tv_mid"
 _TIE = "__tv_tie"
@@ -207,7 +207,7 @@ def number_rows(
         staged = df
     kept = df.columns if keep is None else [c for c in df.columns if c in set(keep)]
     staged = staged.select(*[F.col(f"`{c}`") for c in kept], F.monotonically_increasing_id().alias(_MID))
-    pinned = pin(staged)
+    pinned = pin(staged, codec(df.sparkSession))
 
     part = F.shiftright(F.col(_MID), 33)
     extra = [F.sum(e).alias(f"__tv_sum_{i}") for i, e in enumerate((sums or {}).values())]

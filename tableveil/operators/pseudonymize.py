@@ -9,7 +9,10 @@ Looking values up is an equi-join of the data with the dictionary:
 
 * a dictionary of bounded size (rows and bytes checked) is broadcast, so the
   data is not shuffled at all;
-* a larger one is joined by shuffle, after splitting off hot values: values
+* a larger one of whole numbers, dates or amounts with two decimals is packed:
+  values that lie close together share one row, where each takes four bytes,
+  and these rows are broadcast if they fit;
+* any other large one is joined by shuffle, after splitting off hot values: values
   holding more than a share of the rows (and NULL) are resolved through a
   broadcast of just those values, and their rows are spread over salted join
   keys that match nothing, so no single task receives a hot value's rows.
@@ -21,7 +24,7 @@ marks where a value begins, which is small enough to broadcast.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +43,24 @@ BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 # Rows whose marks are broadcast as one piece, and how many pieces one bitmap of Spark's makes.
 _PIECE_ROWS, _PIECES = 512, 64
 _PIECE, _BEFORE, _MARKS = "__tv_piece", "__tv_before", "__tv_marks"
+# Packed dictionaries: their size when broadcast, the bytes of a row beside its values, and how many values one search may pass.
+PACKED_MAX_BYTES = 128 * 1024 * 1024
+_PACK_OVERHEAD, _PACK_SEARCH, _MAX_EXCEPTIONS = 64, 1024, 16
+_PACK, _FIRST, _LOWS = "__tv_pack", "__tv_pack_first", "__tv_lows"
+
+
+@dataclass(frozen=True)
+class Packed:
+    """A dictionary whose neighbouring values share rows.
+
+    A value's number without its last ``bits`` bits finds the row; those bits
+    are among the row's ``lows``, in ascending order.  ``exceptions`` are the
+    values that have no number, such as NULL and NaN, with their ids.
+    """
+
+    rows: DataFrame
+    bits: int
+    exceptions: list[tuple]
 
 
 @dataclass(frozen=True)
@@ -56,11 +77,13 @@ class Dictionary:
     value_bytes: int
     has_null: bool
     marks: DataFrame | None = None
+    packed: Packed | None = None
 
     @property
     def is_small(self) -> bool:
         """Whether looking up values in it moves no rows of the data."""
-        return self.marks is not None or (self.size <= BROADCAST_MAX_ROWS and self.value_bytes <= BROADCAST_MAX_BYTES)
+        bounded = self.size <= BROADCAST_MAX_ROWS and self.value_bytes <= BROADCAST_MAX_BYTES
+        return bounded or self.marks is not None or self.packed is not None
 
 
 def _value_width(dt: T.DataType) -> int | None:
@@ -69,6 +92,57 @@ def _value_width(dt: T.DataType) -> int | None:
     return 16
 
 
+def _whole_number(value: Column, dt: T.DataType) -> Column | None:
+    """A number for each value, in the order of the values; NULL for a value that has none."""
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return value.cast("long")
+    if isinstance(dt, T.DateType):
+        return F.unix_date(value).cast("long")
+    if isinstance(dt, T.DoubleType):
+        hundredths = F.when(F.abs(value) < 1e13, F.round(value * 100)).cast("long")
+        return F.when(hundredths / F.lit(100.0) == value, hundredths)
+    return None
+
+
+def pack(dictionary: Dictionary) -> Dictionary:
+    """The dictionary in a form that can be broadcast, if it is too large as it is and its values allow that."""
+    dt = dictionary.values.schema[VALUE].dataType
+    number = _whole_number(F.col(VALUE), dt)
+    if dictionary.is_small or number is None or 4 * dictionary.size > PACKED_MAX_BYTES:
+        return dictionary
+    values = dictionary.values.withColumn("number", number)
+    exceptions = [tuple(r) for r in values.where("number is null").select(VALUE, ID).limit(_MAX_EXCEPTIONS + 1).collect()]
+    choices = range(7, 32, 4)
+    rows = values.agg(*[F.approx_count_distinct(F.shiftright("number", b)).alias(str(b)) for b in choices]).first()
+    fitting = [b for b in choices if 4 * dictionary.size + _PACK_OVERHEAD * rows[str(b)] <= PACKED_MAX_BYTES]
+    if len(exceptions) > _MAX_EXCEPTIONS or not fitting:
+        return dictionary
+    bits = fitting[0]
+    low = F.col("number").bitwiseAND(F.lit((1 << bits) - 1)).cast("int")
+    packed = pin(
+        values.where("number is not null").groupBy(F.shiftright("number", bits).alias(_PACK)).agg(
+            F.min(ID).alias(_FIRST), F.array_sort(F.collect_list(low)).alias(_LOWS), F.max(ID).alias("last"), F.sum(COUNT).alias("n")
+        )
+    )
+    size = F.size(_LOWS).cast("double")
+    gaps, passed = packed.agg(F.max(F.col("last") - F.col(_FIRST) + 1 - size), F.sum(size * F.col("n")) / F.sum("n")).first()
+    if gaps != 0 or passed > _PACK_SEARCH:
+        return dictionary
+    return replace(dictionary, packed=Packed(packed.select(_PACK, _FIRST, _LOWS), bits, exceptions))
+
+
+def _from_packed(df: DataFrame, packed: Packed, column: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the id of ``df[column]``, NULL for values that are not in the dictionary."""
+    value, dt = F.col(f"`{column}`"), df.schema[column].dataType
+    number = _whole_number(value, dt)
+    place = F.array_position(_LOWS, number.bitwiseAND(F.lit((1 << packed.bits) - 1)).cast("int"))
+    found = F.when(place > 0, F.col(_FIRST) + place - 1)
+    for exception, known in packed.exceptions:
+        found = F.when(value.eqNullSafe(F.lit(exception).cast(dt)), F.lit(known).cast("long")).otherwise(found)
+    joined = df.join(F.broadcast(packed.rows), F.shiftright(number, packed.bits) == F.col(_PACK), "left")
+    return joined.withColumn(out_col, found).drop(_PACK, _FIRST, _LOWS)
+
+
 def build_dictionary(df: DataFrame, column: str, values: DataFrame | None = None) -> Dictionary:
     """Number the distinct values of ``column`` 1..K (NULL first).
 
@@ -92,13 +166,15 @@ def build_dictionary(df: DataFrame, column: str, values: DataFrame | None = None
         },
     )
     stats = numbered.sums
-    return Dictionary(
-        column=column,
-        values=numbered.df.select(VALUE, ID, COUNT),
-        size=numbered.count,
-        rows=stats["rows"],
-        value_bytes=stats["bytes"] + numbered.count * (width or 16),
-        has_null=stats["nulls"] > 0,
+    return pack(
+        Dictionary(
+            column=column,
+            values=numbered.df.select(VALUE, ID, COUNT),
+            size=numbered.count,
+            rows=stats["rows"],
+            value_bytes=stats["bytes"] + numbered.count * (width or 16),
+            has_null=stats["nulls"] > 0,
+        )
     )
 
 
@@ -148,13 +224,15 @@ def build_dictionaries(df: DataFrame, columns: list[str]) -> dict[str, Dictionar
             F.col(fields[i]).alias(VALUE), (F.col(ID) - F.lit(start)).alias(ID), F.col(COUNT)
         )
         width = _value_width(types[c])
-        out[c] = Dictionary(
-            column=c,
-            values=values,
-            size=size,
-            rows=int(totals[f"rows{i}"]),
-            value_bytes=int(totals.get(f"bytes{i}", 0)) + size * (width or 16),
-            has_null=totals[f"nulls{i}"] > 0,
+        out[c] = pack(
+            Dictionary(
+                column=c,
+                values=values,
+                size=size,
+                rows=int(totals[f"rows{i}"]),
+                value_bytes=int(totals.get(f"bytes{i}", 0)) + size * (width or 16),
+                has_null=totals[f"nulls{i}"] > 0,
+            )
         )
         start += size
     return out
@@ -237,6 +315,8 @@ def lookup(
     if dictionary.size <= broadcast_max_rows and dictionary.value_bytes <= broadcast_max_bytes:
         small = F.broadcast(dictionary.values.select(F.col(VALUE), F.col(ID)))
         return df.join(small, c.eqNullSafe(F.col(VALUE)), "left").drop(VALUE).withColumnRenamed(ID, out_col)
+    if dictionary.packed is not None:
+        return _from_packed(df, dictionary.packed, column, out_col)
 
     buckets = salt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # At most 2 * buckets values can reach this share of the rows: a proven bound.

@@ -30,7 +30,7 @@ from tableveil.functions.rules import as_text, bucket_value, shift_value, suppre
 from tableveil.operators.numbering import Numbered, number_rows, order_columns
 from tableveil.operators.pseudonymize import Dictionary, build_dictionaries, leading_dictionary, lookup, marks_fit
 from tableveil.plans.policy import Policy
-from tableveil.session import pin
+from tableveil.session import codec, pin
 
 # Suffix of released values in ``Release.paired``, which holds each row's
 # original and released values side by side for audits.
@@ -150,7 +150,7 @@ def apply_rules(
     else:
         drawn = [] if days is None or offset_key is None else [days.alias(_DAYS)]
         narrow = (numbered if linked is None else linked).select(id_col, *[F.col(f"`{c}`") for c in rules.masked], *drawn)
-        masks = pin(looked_up(narrow))
+        masks = pin(looked_up(narrow), codec(numbered.sparkSession))
         wide = numbered.join(masks.drop(*rules.masked), id_col)
         days = F.col(_DAYS) if drawn else days
     removed = set(rules.removed)

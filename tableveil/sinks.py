@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableveil.session import filesystem, hadoop_path
+from tableveil.session import codec, filesystem, hadoop_path
 from tableveil.sources.tables import TableCatalog, quoted
 
 
@@ -50,7 +50,7 @@ def replace_catalog_table(df: DataFrame, name: str) -> None:
     parts = [p.strip("`") for p in name.strip().split(".")]
     new, previous = (quoted([*parts[:-1], f"{parts[-1]}_{word}_{mark}"]) for word in ("writing", "previous"))
     try:
-        df.write.format("parquet").saveAsTable(new)
+        df.write.format("parquet").option("compression", codec(spark)).saveAsTable(new)
         replaced = spark.catalog.tableExists(quoted(parts))
         if replaced:
             spark.sql(f"ALTER TABLE {quoted(parts)} RENAME TO {previous}")
@@ -95,7 +95,8 @@ def write_table(
         out = out.orderBy(sort_by)
     path = catalog.write_path(name)
     if path is not None and not only_touched_partitions:
-        writer = out.write if partition_by is None else out.write.partitionBy(partition_by)
+        writer = out.write.option("compression", codec(catalog.spark))
+        writer = writer if partition_by is None else writer.partitionBy(partition_by)
         replace_folder(catalog.spark, path, writer.parquet)
         catalog.forget(name)
         return path

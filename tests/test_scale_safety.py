@@ -239,3 +239,28 @@ def test_large_dictionaries_move_whole_rows_once_and_give_the_same_release(spark
     # The mapping reads pseudonyms that were looked up once; whole rows meet them in one join, by row id.
     assert "Exchange" not in large.mapping._jdf.queryExecution().executedPlan().toString()
     assert large.output._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_large_dictionaries_of_numbers_are_packed_and_move_no_rows(spark, monkeypatch):
+    from tableveil.operators import pseudonymize
+
+    row = F.col("id")
+    odd = F.when(row % 50 == 0, None).when(row % 50 == 1, float("nan")).when(row % 50 == 2, float("-inf")).when(row % 50 == 3, -0.0)
+    df = spark.range(3000).select(
+        (row * row * 7919 - 10**9).alias("number"),
+        odd.otherwise(F.round((row % 900 - 300) / 100 * 7, 2)).alias("amount"),
+        F.when(row % 9 > 0, F.date_add(F.lit("1960-01-01").cast("date"), (row * 7).cast("int"))).alias("day"),
+        (row / 7).alias("ratio"),
+    )
+    columns = df.columns
+    small = pseudonymize.build_dictionaries(df, columns)
+    monkeypatch.setattr(pseudonymize, "BROADCAST_MAX_ROWS", 0)
+    large = pseudonymize.build_dictionaries(df, columns) | {"number": build_dictionary(df, "number")}
+    # Most ratios have more than two decimals.
+    assert [c for c in columns if large[c].packed] == ["number", "amount", "day"]
+    unknown = spark.createDataFrame([(5, 0.123, None, 0.0), (6, 1e300, None, 0.0)], "number long, amount double, day date, ratio double")
+    for c in ("number", "amount", "day"):
+        found = lookup(df.union(unknown), large[c], c, "packed", broadcast_max_rows=0)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+        assert lookup(found, small[c], c, "plain").where("not packed <=> plain").isEmpty()
