@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableveil.operators.row_sets import RowSet
 from tableveil.session import pin, pins_of_run
 from tableveil.sinks import write_table
 from tableveil.sources.tables import TableCatalog
@@ -53,17 +54,17 @@ def erase_people(
         gone_events = pin(reduce(DataFrame.union, events).distinct())
         # Found for all releases before the first one changes.
         gone_rows = {
-            r: pin(theirs[r].union(_originals(m, event).join(gone_events, "value", "left_semi").select("row_id")).distinct())
+            r: RowSet(theirs[r].union(_originals(m, event).join(gone_events, "value", "left_semi").select("row_id")))
             for r, m in mappings.items()
         }
         lost = {}
         for release, gone in gone_rows.items():
             rows = catalog.read(release.output)
-            lost[release.output] = rows.join(gone, "row_id", "left_semi").count()
+            lost[release.output] = gone.rows_in(rows).count()
             if lost[release.output]:
-                write_table(rows.join(gone, "row_id", "left_anti").select(*rows.columns), release.output, catalog)
+                write_table(gone.rows_not_in(rows), release.output, catalog)
         for release, mapping in mappings.items():
-            kept = catalog.read(release.output).select("row_id")
-            if not mapping.join(kept, "row_id", "left_anti").isEmpty():
-                write_table(mapping.join(kept, "row_id", "left_semi").select(*mapping.columns), release.mapping, catalog)
+            kept = RowSet(catalog.read(release.output))
+            if not kept.rows_not_in(mapping).isEmpty():
+                write_table(kept.rows_in(mapping), release.mapping, catalog)
     return lost

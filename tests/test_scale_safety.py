@@ -264,3 +264,21 @@ def test_large_dictionaries_of_numbers_are_packed_and_move_no_rows(spark, monkey
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
         assert lookup(found, small[c], c, "plain").where("not packed <=> plain").isEmpty()
+
+
+def test_rows_are_dropped_by_id_without_moving_the_table(spark, monkeypatch):
+    from tableveil.operators import row_sets
+
+    # Over three bitmaps of 32,768 rows, one of them without any id of the set; some ids come twice.
+    ids = spark.range(1, 100_001).select(F.col("id").alias("row_id")).where("row_id % 7 = 0 and row_id not between 32769 and 65536")
+    rows = spark.range(1, 100_001).select(F.col("id").alias("row_id"), F.lit("note").alias("note"))
+    inside = {r.row_id for r in ids.collect()}
+    for bound in (row_sets.BROADCAST_MAX_BYTES, 0):
+        monkeypatch.setattr(row_sets, "BROADCAST_MAX_BYTES", bound)
+        some = row_sets.RowSet(ids.union(ids.limit(50)))
+        kept, left = some.rows_in(rows), some.rows_not_in(rows)
+        assert kept.columns == left.columns == rows.columns
+        if bound:
+            assert "Exchange hash" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.row_id for r in kept.collect()) == sorted(inside)
+        assert sorted(r.row_id for r in left.collect()) == sorted(set(range(1, 100_001)) - inside)
