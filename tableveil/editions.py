@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableveil.session import read_note, write_note
+from tableveil.session import codec, read_note, write_note
 from tableveil.sinks import empty_table
 
 _PLACES = ("a", "b")
@@ -32,7 +32,7 @@ def stage_edition(spark: SparkSession, folder: str, tables: dict[str, DataFrame]
     folder = folder.rstrip("/")
     place = _PLACES[_current(spark, folder)[0] == _PLACES[0]]
     for name, rows in tables.items():
-        rows.write.mode("overwrite").parquet(f"{folder}/{place}/{name}")
+        rows.write.mode("overwrite").parquet(f"{folder}/{place}/{name}", compression=codec(spark))
     return place
 
 

@@ -88,3 +88,16 @@ def test_late_rows_are_as_many_as_the_report_counts(spark):
     folder = data_dir("sf0.001")
     late = clinical.late_observations_report(spark, folder).agg(F.sum("n_late")).first()[0]
     assert clinical.stream_late_observations_release(spark, folder).where("too_late").count() == late > 0
+
+
+def test_tables_take_little_room_unless_the_session_says_how_they_are_compressed(spark):
+    setting, folder = "spark.sql.parquet.compression.codec", fresh_folder(spark, "published")
+    written = lambda: {f.split(".")[-2] for t in read_edition(spark, folder).values() for f in t.inputFiles()}
+    publish_edition(spark, folder, edition(spark, 1))
+    assert written() == {"zstd"}
+    spark.conf.set(setting, "gzip")
+    try:
+        publish_edition(spark, folder, edition(spark, 2))
+    finally:
+        spark.conf.unset(setting)
+    assert written() == {"gz"}
